@@ -1,0 +1,65 @@
+"""Keyed latest-state merge into a Parquet table, without a table format.
+
+The target is partitioned by its partition columns and a hash bucket of the
+key, so a merge rewrites only the partitions its updates touch:
+
+1. reduce the updates to the latest row per key;
+2. read the touched partitions of the target (partition pruning);
+3. keep the latest row per key over both, and write it to a staging folder
+   under the checkpoint dir (the lineage and the read of the target end here);
+4. overwrite exactly those partitions of the target from staging
+   (dynamic partition overwrite) and remove the staging folder.
+
+The result depends only on the set of rows ever merged, so merging a load
+twice, or loads in any order, gives the same table; a merge interrupted at
+any step can simply be run again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from webdelta.operators.visits import latest_state
+from webdelta.session import scratch_path
+from webdelta.sources.tables import delete_own_path, path_exists
+
+BUCKET_COL = "_bucket"
+DEFAULT_BUCKETS = 32
+
+
+def with_bucket(df: DataFrame, hash_keys: list[str], buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(*hash_keys), F.lit(buckets)).cast("int"))
+
+
+def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a merged table with its declared columns (the bucket column is dropped)."""
+    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET_COL, T.IntegerType())])
+    return spark.read.schema(full).parquet(path).select(*schema.names)
+
+
+def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
+                 order_col: str, partition_cols: list[str] = (),
+                 buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge ``updates`` into the table at ``path``: per key, the greatest ``order_col`` wins."""
+    parts = list(partition_cols) + [BUCKET_COL]
+    hash_keys = [k for k in keys if k not in partition_cols] or list(keys)
+    latest = with_bucket(latest_state(updates, keys, order_col), hash_keys, buckets)
+    columns = updates.columns + [BUCKET_COL]
+    if not path_exists(spark, path):
+        latest.select(*columns).write.mode("overwrite").partitionBy(*parts).parquet(path)
+        return
+    touched = latest.select(*parts).distinct()
+    current = read_merged(spark, path, updates.schema)
+    current = with_bucket(current, hash_keys, buckets).join(touched, parts, "left_semi")
+    merged = latest_state(current.drop(BUCKET_COL).unionByName(latest.drop(BUCKET_COL)),
+                          keys, order_col)
+    staging = scratch_path(spark, "merge-staging")
+    with_bucket(merged, hash_keys, buckets).select(*columns).write.parquet(staging)
+    try:
+        staged = spark.read.schema(latest.select(*columns).schema).parquet(staging)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).parquet(path))
+    finally:
+        delete_own_path(spark, staging)
