@@ -10,9 +10,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _erfc(x: pd.Series) -> pd.Series:
     return x.map(lambda v: math.erfc(v) if pd.notna(v) else float("nan")).astype("float64")
 

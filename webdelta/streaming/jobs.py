@@ -188,9 +188,11 @@ def stream_goal_counts(spark: SparkSession, source_dir: str, home: str) -> DataF
                            [F.count(F.lit(1)).alias("occurrences")], home, "goal_occurrences")
     visits = _distinct_counts(spark, occ, ["version", "goal_id"], ["visit_id", "loaded_at"],
                               "visits", home, "goal_visits")
-    return (counts.join(visits, ["version", "goal_id"], "left")
-            .select("version", "goal_id", "occurrences",
-                    F.coalesce("visits", F.lit(0)).cast("long").alias("visits")))
+    c, v = counts.alias("c"), visits.alias("v")
+    on = (F.col("c.version") == F.col("v.version")) & F.col("c.goal_id").eqNullSafe(F.col("v.goal_id"))
+    return (c.join(v, on, "left")
+            .select("c.version", "c.goal_id", "c.occurrences",
+                    F.coalesce(F.col("v.visits"), F.lit(0)).cast("long").alias("visits")))
 
 
 def stream_goal_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
