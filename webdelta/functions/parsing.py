@@ -64,7 +64,13 @@ def url_or_unknown(url: str | Column) -> Column:
 
 def matches_at_start(text: str | Column, pattern: str) -> Column:
     """True when ``pattern`` matches at the start of ``text`` (case-sensitive); NULL text is false."""
-    return F.coalesce(_col(text).rlike(f"^(?:{pattern})"), F.lit(False))
+    return F.coalesce(site_match_filter(text, pattern), F.lit(False))
+
+
+def site_match_filter(text: str | Column, pattern: str) -> Column:
+    """Filter form of ``matches_at_start``: NULL for NULL text, so Spark infers ``IsNotNull``
+    and pushes it into the scan."""
+    return _col(text).rlike(f"^(?:{pattern})")
 
 
 def floor_div(numerator: Column, denominator: int) -> Column:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webdelta.functions.parsing import matches_at_start, parse_duration
+from webdelta.functions.parsing import parse_duration, site_match_filter
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
@@ -38,7 +38,7 @@ def approx_unique_users(hits: DataFrame) -> DataFrame:
 
 def approx_url_reach(hits: DataFrame, pattern: str) -> DataFrame:
     """Estimated distinct clients per site URL and version."""
-    site = hits.where(matches_at_start("url", pattern))
+    site = hits.where(site_match_filter("url", pattern))
     return approx_distinct(site, ["version", "url"], "client_id", "users_estimate")
 
 
