@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from webdelta.functions.change import ratio
 from webdelta.functions.parsing import id_list_length, parse_duration, url_or_unknown
+from webdelta.sources.frames import combine_by_key, string_values
 
 KEY_METRICS = [
     "total_visits", "total_hits", "unique_users", "new_users", "new_user_rate",
@@ -25,27 +26,38 @@ SITE_METRIC_COLUMNS = [
 GOAL_TOTAL_COLUMNS = ["goal_visits_total", "goal_avg_steps", "goal_avg_duration_sec"]
 
 
+def visit_measures(visits: DataFrame, keys: list) -> DataFrame:
+    """Grouping keys plus each visit's parsed measures, computed once per row.
+
+    ``_n`` is the depth (listed hits), ``_g`` the goal list length and ``_d``
+    the parsed duration; the aggregates below read these columns instead of
+    re-parsing the JSON text for every aggregate.
+    """
+    return visits.select(
+        *keys, "is_new_user", id_list_length("watch_ids").alias("_n"),
+        id_list_length("goal_ids").alias("_g"), parse_duration("duration_sec").alias("_d"))
+
+
 def visit_measure_aggs() -> list[Column]:
-    """Aggregates over visit rows shared by the site, daily and per-counter breakdowns.
+    """Aggregates over ``visit_measures`` rows shared by the site, daily and per-counter views.
 
     Every row counts (repeats included).  Bounces are visits listing exactly
     one hit; duration is summed with NULL as 0 and divided by all visits.
     """
-    n = id_list_length("watch_ids")
     return [
         F.count(F.lit(1)).alias("total_visits"),
         F.coalesce(F.sum("is_new_user"), F.lit(0)).cast("long").alias("new_users"),
-        F.count_if(n == 1).alias("visits_depth_1"),
-        F.coalesce(F.sum(parse_duration("duration_sec")), F.lit(0.0)).alias("_duration_sum"),
+        F.count_if(F.col("_n") == 1).alias("visits_depth_1"),
+        F.coalesce(F.sum("_d"), F.lit(0.0)).alias("_duration_sum"),
     ]
 
 
 def finish_visit_measures(agg: DataFrame) -> DataFrame:
-    return (agg
-            .withColumn("visits_depth_2plus", F.col("total_visits") - F.col("visits_depth_1"))
-            .withColumn("session_duration_sec",
-                        ratio(F.col("_duration_sum"), F.col("total_visits")))
-            .drop("_duration_sum"))
+    keep = [c for c in agg.columns if c != "_duration_sum"]
+    return agg.select(
+        *keep,
+        (F.col("total_visits") - F.col("visits_depth_1")).alias("visits_depth_2plus"),
+        ratio(F.col("_duration_sum"), F.col("total_visits")).alias("session_duration_sec"))
 
 
 def visit_totals(visits: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -55,7 +67,7 @@ def visit_totals(visits: DataFrame, by: list[str] | None = None) -> DataFrame:
     aggregation makes the shuffle one row per group per task.
     """
     keys = ["version"] + list(by or [])
-    agg = visits.groupBy(*keys).agg(*visit_measure_aggs())
+    agg = visit_measures(visits, keys).groupBy(*keys).agg(*visit_measure_aggs())
     return finish_visit_measures(agg).select(
         *keys, "total_visits", "new_users", "visits_depth_1", "visits_depth_2plus",
         "session_duration_sec")
@@ -127,70 +139,97 @@ def top_exit_page(visits: DataFrame) -> DataFrame:
     return most_frequent(visits, "end_url", "top_exit_page")
 
 
-def goal_totals(visits: DataFrame) -> DataFrame:
-    """Goal occurrences and the mean depth and duration of their visits, per version.
+def goal_total_aggs() -> list[Column]:
+    """Goal occurrences and weighted sums for the mean depth and duration of their visits.
 
-    A visit with ``g`` goal list elements contributes ``g`` occurrences, so the
-    means over occurrences are means weighted by ``g``.  They are computed as
-    weighted sums in one pass over the visits, with no explode and no
-    shuffle beyond the per-version partial aggregate.  Every version of the
-    visits gets a row; a version without goals has 0 and NULL means.
+    Over ``visit_measures`` rows.  A visit with ``g`` goal list elements
+    contributes ``g`` occurrences, so the means over occurrences are means
+    weighted by ``g``: one pass over the visits, no explode.
     """
-    g = F.coalesce(id_list_length("goal_ids"), F.lit(0)).cast("long")
-    n = id_list_length("watch_ids").cast("double")
-    d = parse_duration("duration_sec")
-    agg = visits.groupBy("version").agg(
-        F.sum(g).alias("goal_visits_total"),
+    g = F.coalesce(F.col("_g"), F.lit(0)).cast("long")
+    n, d = F.col("_n").cast("double"), F.col("_d")
+    return [
+        F.sum(g).alias("_goal_n"),
         F.sum(F.when(n.isNotNull(), g * n)).alias("_steps"),
         F.sum(F.when(n.isNotNull(), g)).alias("_steps_n"),
         F.sum(F.when(d.isNotNull(), g * d)).alias("_dur"),
         F.sum(F.when(d.isNotNull(), g)).alias("_dur_n"),
-    )
+    ]
+
+
+def finish_goal_totals(agg: DataFrame) -> DataFrame:
+    inner = {"_goal_n", "_steps", "_steps_n", "_dur", "_dur_n"}
     return agg.select(
-        "version",
-        F.coalesce(F.col("goal_visits_total"), F.lit(0)).cast("long").alias("goal_visits_total"),
+        *[c for c in agg.columns if c not in inner],
+        F.coalesce(F.col("_goal_n"), F.lit(0)).cast("long").alias("goal_visits_total"),
         F.try_divide(F.col("_steps"), F.col("_steps_n").cast("double")).alias("goal_avg_steps"),
-        F.try_divide(F.col("_dur"), F.col("_dur_n").cast("double")).alias("goal_avg_duration_sec"),
-    )
+        F.try_divide(F.col("_dur"), F.col("_dur_n").cast("double")).alias("goal_avg_duration_sec"))
+
+
+def goal_totals(visits: DataFrame) -> DataFrame:
+    """Goal occurrences and the mean depth and duration of their visits, per version.
+
+    Every version of the visits gets a row; a version without goals has 0 and
+    NULL means.
+    """
+    measured = visit_measures(visits, ["version"])
+    agg = finish_goal_totals(measured.groupBy("version").agg(*goal_total_aggs()))
+    return agg.select("version", *GOAL_TOTAL_COLUMNS)
+
+
+def entry_exit_leaders(visits: DataFrame) -> DataFrame:
+    """Most frequent entry page and exit page per version, from one aggregation.
+
+    Each visit yields an entry row and an exit row; counting (version, kind,
+    url) once serves both picks.
+    """
+    ends = visits.select("version", F.inline(F.array(
+        F.struct(F.lit("entry").alias("kind"), url_or_unknown("start_url").alias("url")),
+        F.struct(F.lit("exit").alias("kind"), url_or_unknown("end_url").alias("url")))))
+    counts = ends.groupBy("version", "kind", "url").agg(F.count(F.lit(1)).alias("_n"))
+    pick = F.struct((-F.col("_n")).alias("neg"), F.col("url").alias("url"))
+    best = counts.groupBy("version").agg(
+        F.min(F.when(F.col("kind") == "entry", pick)).alias("_in"),
+        F.min(F.when(F.col("kind") == "exit", pick)).alias("_out"))
+    return best.select("version", F.col("_in.url").alias("top_landing_page"),
+                       F.col("_out.url").alias("top_exit_page"))
 
 
 def site_metrics(visits: DataFrame, hits: DataFrame, with_goals: bool = False,
                  top_k: int = 3) -> DataFrame:
     """The wide site metrics row of each version present in the visits.
 
-    Each part is a small per-version aggregate computed from its own pruned
-    scan; they meet in left joins on ``version`` whose sides hold one row per
-    version, so the joins are broadcast at run time.  Ratios are 0 when their
+    Visit totals (and goal totals) come from one aggregation over measures
+    parsed once per visit, entry and exit leaders from another; hit totals,
+    top pages and distinct users each from a narrow scan of the hits.  Each part holds one row per
+    version; a union and one grouping by version put them side by side, with
+    no joins.  Versions without visits drop out.  Ratios are 0 when their
     divisor is 0.
     """
-    base = visit_totals(visits)
-    parts = [hit_totals(hits), unique_users(hits), top_pages_count(hits, top_k),
-             top_landing_page(visits).drop("visits"), top_exit_page(visits).drop("visits")]
+    aggs = visit_measure_aggs() + (goal_total_aggs() if with_goals else [])
+    base = finish_visit_measures(visit_measures(visits, ["version"]).groupBy("version").agg(*aggs))
     if with_goals:
-        parts.append(goal_totals(visits))
-    wide = base
-    for part in parts:
-        wide = wide.join(part, "version", "left")
-    tv, th, uu = F.col("total_visits"), F.col("total_hits"), F.col("unique_users")
-    wide = (wide
-            .withColumn("total_hits", F.coalesce(th, F.lit(0)).cast("long"))
-            .withColumn("unique_users", F.coalesce(uu, F.lit(0)).cast("long"))
-            .withColumn("top_pages_count", F.coalesce(F.col("top_pages_count"), F.lit(0)).cast("long")))
-    tv, th, uu = F.col("total_visits"), F.col("total_hits"), F.col("unique_users")
-    wide = (wide
-            .withColumn("new_user_rate", ratio(F.col("new_users"), tv, 100.0))
-            .withColumn("bounce_rate", ratio(F.col("visits_depth_1"), tv, 100.0))
-            .withColumn("pages_per_visit", ratio(th, tv))
-            .withColumn("user_engagement", ratio(F.col("visits_depth_2plus"), tv, 100.0))
-            .withColumn("deep_visits_rate", ratio(F.col("visits_depth_2plus"), tv, 100.0))
-            .withColumn("hits_per_user", ratio(th, uu))
-            .withColumn("visits_per_user", ratio(tv, uu))
-            .withColumn("avg_pages", ratio(th, tv)))
+        base = finish_goal_totals(base)
+    parts = [base.select("*", F.lit(True).alias("_has_visits")), hit_totals(hits),
+             top_pages_count(hits, top_k), unique_users(hits), entry_exit_leaders(visits)]
+    wide = combine_by_key(parts, "version").where(F.col("_has_visits"))
+    th = F.coalesce(F.col("total_hits"), F.lit(0)).cast("long")
+    uu = F.coalesce(F.col("unique_users"), F.lit(0)).cast("long")
+    tv, d1, d2 = F.col("total_visits"), F.col("visits_depth_1"), F.col("visits_depth_2plus")
+    derived = {
+        "total_hits": th, "unique_users": uu,
+        "top_pages_count": F.coalesce(F.col("top_pages_count"), F.lit(0)).cast("long"),
+        "new_user_rate": ratio(F.col("new_users"), tv, 100.0),
+        "bounce_rate": ratio(d1, tv, 100.0),
+        "pages_per_visit": ratio(th, tv),
+        "user_engagement": ratio(d2, tv, 100.0),
+        "deep_visits_rate": ratio(d2, tv, 100.0),
+        "hits_per_user": ratio(th, uu),
+        "visits_per_user": ratio(tv, uu),
+        "avg_pages": ratio(th, tv),
+    }
     cols = SITE_METRIC_COLUMNS + (GOAL_TOTAL_COLUMNS if with_goals else [])
-    if with_goals:
-        wide = wide.withColumn("goal_visits_total",
-                               F.coalesce(F.col("goal_visits_total"), F.lit(0)).cast("long"))
-    return wide.select(*cols)
+    return wide.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in cols])
 
 
 def key_metrics(site: DataFrame, base: str = "v1", cand: str = "v2",
@@ -207,7 +246,7 @@ def key_metrics(site: DataFrame, base: str = "v1", cand: str = "v2",
     agg = long.groupBy("metric").agg(
         F.max(F.when(F.col("version") == base, F.col("value"))).alias("_a"),
         F.max(F.when(F.col("version") == cand, F.col("value"))).alias("_b"))
-    metrics = site.sparkSession.createDataFrame([(m,) for m in names], "metric string")
+    metrics = string_values(site.sparkSession, "metric", names)
     return (metrics.join(agg, "metric", "left")
             .select("metric", F.coalesce("_a", F.lit(0.0)).alias(base),
                     F.coalesce("_b", F.lit(0.0)).alias(cand)))

@@ -87,8 +87,8 @@ def goal_occurrences(visits: DataFrame, with_visit_measures: bool = False) -> Da
     if with_visit_measures:
         cols += [id_list_length("watch_ids").alias("hits_count"),
                  parse_duration("duration_sec").alias("duration_sec")]
-    occ = visits.select(*cols).withColumn("position", (F.col("pos") + 1).cast("int"))
-    keep = ["version", "visit_id", "position", "goal_id"]
+    occ = visits.select(*cols)
+    keep = ["version", "visit_id", (F.col("pos") + 1).cast("int").alias("position"), "goal_id"]
     if with_visit_measures:
         keep += ["hits_count", "duration_sec"]
     return occ.select(*keep)

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from webdelta.functions.parsing import id_list_length, parse_duration, parse_id_list
 from webdelta.operators.reports import validate_responses
 from webdelta.session import join_path, output_dir
+from webdelta.sources.frames import empty_frame
 from webdelta.sources.merge import merge_latest, read_merged
 from webdelta.sources.schemas import VISIT_LOG
 from webdelta.sources.tables import path_exists, read_stream
@@ -47,7 +48,7 @@ def _write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
 def _read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All micro-batch partitions of a table (empty when nothing has been written)."""
     if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return spark.read.schema(schema).parquet(table).select(*schema.names)
 
 
@@ -71,7 +72,7 @@ def stream_visit_upsert(spark: SparkSession, source_dir: str, home: str,
     run_until_caught_up(read_stream(spark, source_dir, "visit_log", max_files_per_trigger),
                         join_path(home, "checkpoint"), merge)
     if not path_exists(spark, table):
-        return spark.createDataFrame([], VISIT_LOG)
+        return empty_frame(spark, VISIT_LOG)
     return read_merged(spark, table, VISIT_LOG)
 
 
@@ -100,7 +101,7 @@ def _keyed_counts(spark: SparkSession, stream: DataFrame, keys: list[str], aggs:
     run_until_caught_up(counted, join_path(home, f"checkpoint-{name}"), merge, "update")
     schema = T.StructType(list(counted.schema.fields) + [T.StructField("_batch", T.LongType())])
     if not path_exists(spark, table):
-        return spark.createDataFrame([], counted.schema)
+        return empty_frame(spark, counted.schema)
     return read_merged(spark, table, schema).drop("_batch")
 
 
