@@ -37,7 +37,8 @@ def norm(value, digits: int = 6):
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, digits) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, norm(v, digits)) for k, v in value.items()))
+        # A struct: fields in declaration order, as Spark rows are.
+        return tuple(norm(v, digits) for v in value.values())
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     return value
