@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from webdelta.operators import compare, goals, profile, site
+from webdelta.operators import goals, profile, site
 from webdelta.plans import compare_jobs, ingest_jobs, report_jobs, site_comparison, site_jobs
 from webdelta.plans.settings import JobSettings
 from webdelta.session import output_dir
@@ -165,3 +165,20 @@ def test_url_bounces_never_exceed_visits(spark, sf):
     df = urls.url_metrics_all(read_table(spark, sf, "visit_log"), read_table(spark, sf, "hit_log"),
                               SHOP_SITE_PATTERN)
     assert df.where(F.col("page_bounces") > F.col("page_visits")).count() == 0
+
+
+def test_goal_conversion_changes(spark, sf):
+    from webdelta.plans import goal_jobs
+    rates = {(r.version, r.goal_id): r for r in goal_jobs.goal_conversion_rates_job(spark, sf).collect()}
+    changes = {r.goal_id: r for r in goal_jobs.goal_conversion_changes_job(spark, sf).collect()}
+    common = {g for v, g in rates if v == "v1"} & {g for v, g in rates if v == "v2"}
+    assert set(changes) == common
+    for g, row in changes.items():
+        a, b = rates[("v1", g)], rates[("v2", g)]
+        x1, n1, x2, n2 = a.converting_visits, a.visits, b.converting_visits, b.visits
+        p = (x1 + x2) / (n1 + n2)
+        z = (x2 / n2 - x1 / n1) / math.sqrt(p * (1 - p) * (1 / n1 + 1 / n2))
+        assert row.z_score == pytest.approx(z)
+        assert row.p_value == pytest.approx(math.erfc(abs(z) / math.sqrt(2)))
+        assert row.is_significant == (row.p_value < 0.05)
+        assert (row.v1_rate, row.v2_rate) == (pytest.approx(a.conversion_rate), pytest.approx(b.conversion_rate))

@@ -25,3 +25,15 @@ def normal_two_sided_p(z: Column) -> Column:
     """
     p = _erfc(F.abs(z) / F.lit(math.sqrt(2.0)))
     return F.when(z.isNotNull(), p)
+
+
+def two_proportion_z(x1: Column, n1: Column, x2: Column, n2: Column) -> Column:
+    """Pooled two-proportion z statistic of ``x2/n2`` against ``x1/n1``.
+
+    NULL when either sample is empty or the pooled variance is 0.
+    """
+    ok = (n1 > 0) & (n2 > 0)
+    p1, p2 = x1 / n1, x2 / n2
+    pooled = (x1 + x2) / (n1 + n2)
+    se = F.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n2))
+    return F.when(ok & (se > 0), (p2 - p1) / se)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from webdelta.functions.stats import normal_two_sided_p
+from webdelta.functions.stats import normal_two_sided_p, two_proportion_z
 from webdelta.functions.change import (
     DEFAULT_THRESHOLD, goal_change_pct, is_significant, metric_change_pct,
 )
@@ -134,10 +134,6 @@ def rate_tests(totals: DataFrame, rates: dict[str, str], base: str = "v1",
                          F.col("_b_total_visits").alias("n2"), F.inline(entries))
     n1, n2, x1, x2 = F.col("n1"), F.col("n2"), F.col("x1"), F.col("x2")
     ok = (n1 > 0) & (n2 > 0)
-    p1 = F.when(ok, x1 / n1)
-    p2 = F.when(ok, x2 / n2)
-    pooled = (x1 + x2) / (n1 + n2)
-    se = F.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n2))
-    z = F.when(ok & (se > 0), (p2 - p1) / se)
-    return rows.select("metric", p1.alias("p1"), p2.alias("p2"), z.alias("z_score"),
-                       normal_two_sided_p(z).alias("p_value"))
+    z = two_proportion_z(x1, n1, x2, n2)
+    return rows.select("metric", F.when(ok, x1 / n1).alias("p1"), F.when(ok, x2 / n2).alias("p2"),
+                       z.alias("z_score"), normal_two_sided_p(z).alias("p_value"))

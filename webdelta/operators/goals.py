@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from webdelta.functions.change import ratio
+from webdelta.functions.parsing import parse_id_list
+from webdelta.functions.stats import normal_two_sided_p, two_proportion_z
+from webdelta.operators.compare import pair_versions
 from webdelta.operators.visits import goal_occurrences
 
 GOAL_STAT_COLUMNS = ["version", "goal_id", "avg_steps", "avg_duration_sec"]
@@ -91,3 +95,42 @@ def label_goals(goals: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     return (goals.select("goal_id").join(catalog_labels(catalog), "goal_id", "left")
             .select("goal_id", "goal_name", "goal_description"))
+
+
+def goal_conversion_rates(visits: DataFrame) -> DataFrame:
+    """Share of a version's visits that reached each goal at least once.
+
+    A visit counts once per goal however often it reached it; invalid goal
+    elements are left out.  The denominator is every visit row of the
+    version, so rates of different goals are comparable.  Version totals are
+    one row per version and join the per-goal counts at run time by broadcast.
+    """
+    reached = (visits.select("version", F.explode(F.array_distinct(parse_id_list("goal_ids")))
+                             .alias("goal_id"))
+               .where(F.col("goal_id").isNotNull()))
+    counts = reached.groupBy("version", "goal_id").agg(F.count(F.lit(1)).alias("converting_visits"))
+    totals = visits.groupBy("version").agg(F.count(F.lit(1)).alias("visits"))
+    return counts.join(totals, "version").select(
+        "version", "goal_id", "converting_visits", "visits",
+        ratio(F.col("converting_visits"), F.col("visits"), 100.0).alias("conversion_rate"))
+
+
+def goal_conversion_changes(rates: DataFrame, base: str = "v1", cand: str = "v2",
+                            alpha: float = 0.05) -> DataFrame:
+    """Change of each common goal's conversion rate, with a two-proportion z-test.
+
+    ``is_significant`` is ``p_value < alpha``.
+    """
+    paired = pair_versions(rates, ["goal_id"], ["converting_visits", "visits", "conversion_rate"],
+                           base, cand)
+    x1, n1 = F.col("_a_converting_visits"), F.col("_a_visits")
+    x2, n2 = F.col("_b_converting_visits"), F.col("_b_visits")
+    z = two_proportion_z(x1, n1, x2, n2)
+    p = normal_two_sided_p(z)
+    a, b = F.col("_a_conversion_rate"), F.col("_b_conversion_rate")
+    return paired.select(
+        "goal_id", a.alias("v1_rate"), b.alias("v2_rate"),
+        F.when(a != 0, (b - a) / F.abs(a) * 100).when(b != 0, F.lit(100.0))
+        .otherwise(F.lit(0.0)).alias("change_percent"),
+        z.alias("z_score"), p.alias("p_value"),
+        F.coalesce(p < F.lit(alpha), F.lit(False)).alias("is_significant"))

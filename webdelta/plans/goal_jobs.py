@@ -68,3 +68,15 @@ def build_common_goal_stats_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Goal stats of goals reached in both versions, stacked into one table."""
     stats = goals.goal_stats(read_table(spark, data_dir, "visit_log"))
     return write_common_goal_stats(spark, stats)
+
+
+def goal_conversion_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each version's visits reaching each goal."""
+    return goals.goal_conversion_rates(read_table(spark, data_dir, "visit_log"))
+
+
+def goal_conversion_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each common goal's conversion rate between versions, with a z-test."""
+    s = settings_for(spark)
+    rates = goals.goal_conversion_rates(read_table(spark, data_dir, "visit_log"))
+    return goals.goal_conversion_changes(rates, s.base, s.cand)
