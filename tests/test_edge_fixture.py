@@ -86,3 +86,14 @@ def test_key_metrics_missing_version_gives_zero(edge):
     rows = {r.metric: (r.v1, r.v2) for r in site.key_metrics(wide).collect()}
     assert len(rows) == 10
     assert rows["total_visits"] == (6.0, 0.0)
+
+
+def test_rate_tests_keep_rows_when_a_version_is_missing(edge):
+    from webdelta.operators.compare import rate_tests
+    visits, _ = edge
+    totals = site.visit_totals(visits.where(F.col("version") == "v1"))
+    rows = {r.metric: r for r in rate_tests(totals, {"bounce_rate": "visits_depth_1",
+                                                     "new_user_rate": "new_users"}).collect()}
+    assert set(rows) == {"bounce_rate", "new_user_rate"}
+    assert rows["bounce_rate"].p1 == pytest.approx(1 / 3)
+    assert all(r.p2 is None and r.z_score is None and r.p_value is None for r in rows.values())

@@ -123,17 +123,22 @@ def rate_tests(totals: DataFrame, rates: dict[str, str], base: str = "v1",
     """Two-proportion z-tests for visit rates between two versions.
 
     ``rates`` maps a rate name to the column holding its successes; the trials
-    are ``total_visits``.  The pooled proportion gives the standard error; the
-    p-value is the two-sided normal tail ``erfc(|z| / sqrt(2))``.
+    are ``total_visits``.  Every rate gets a row; proportions, z and p are
+    NULL when a version has no visits.  The pooled proportion gives the
+    standard error; the p-value is the two-sided normal tail.
     """
-    paired = pair_versions(totals, [], ["total_visits"] + sorted(set(rates.values())), base, cand)
+    is_a, is_b = F.col("version") == base, F.col("version") == cand
+    cols = ["total_visits"] + sorted(set(rates.values()))
+    sides = totals.agg(*[F.max(F.when(is_a, F.col(c))).alias(f"_a_{c}") for c in cols],
+                       *[F.max(F.when(is_b, F.col(c))).alias(f"_b_{c}") for c in cols])
     entries = F.array(*[F.struct(F.lit(name).alias("metric"),
                                  F.col(f"_a_{col}").alias("x1"), F.col(f"_b_{col}").alias("x2"))
                         for name, col in rates.items()])
-    rows = paired.select(F.col("_a_total_visits").alias("n1"),
-                         F.col("_b_total_visits").alias("n2"), F.inline(entries))
+    rows = sides.select(F.coalesce(F.col("_a_total_visits"), F.lit(0)).alias("n1"),
+                        F.coalesce(F.col("_b_total_visits"), F.lit(0)).alias("n2"), F.inline(entries))
     n1, n2, x1, x2 = F.col("n1"), F.col("n2"), F.col("x1"), F.col("x2")
     ok = (n1 > 0) & (n2 > 0)
     z = two_proportion_z(x1, n1, x2, n2)
-    return rows.select("metric", F.when(ok, x1 / n1).alias("p1"), F.when(ok, x2 / n2).alias("p2"),
-                       z.alias("z_score"), normal_two_sided_p(z).alias("p_value"))
+    return rows.select("metric", F.when(n1 > 0, x1 / n1).alias("p1"),
+                       F.when(n2 > 0, x2 / n2).alias("p2"),
+                       F.when(ok, z).alias("z_score"), normal_two_sided_p(F.when(ok, z)).alias("p_value"))

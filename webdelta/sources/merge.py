@@ -33,6 +33,16 @@ def with_bucket(df: DataFrame, hash_keys: list[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(*hash_keys), F.lit(buckets)).cast("int"))
 
 
+def rebalanced(df: DataFrame, parts: list[str]) -> DataFrame:
+    """Hash-partition by the table's partition columns with a REBALANCE hint.
+
+    Adaptive execution then coalesces small partitions and splits skewed
+    ones, so each task writes few, reasonably sized files per table partition
+    instead of one file per partition per upstream task.
+    """
+    return df.hint("rebalance", *parts)
+
+
 def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a merged table with its declared columns (the bucket column is dropped)."""
     full = T.StructType(list(schema.fields) + [T.StructField(BUCKET_COL, T.IntegerType())])
@@ -48,7 +58,8 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     latest = with_bucket(latest_state(updates, keys, order_col), hash_keys, buckets)
     columns = updates.columns + [BUCKET_COL]
     if not path_exists(spark, path):
-        latest.select(*columns).write.mode("overwrite").partitionBy(*parts).parquet(path)
+        (rebalanced(latest.select(*columns), parts)
+         .write.mode("overwrite").partitionBy(*parts).parquet(path))
         return
     touched = latest.select(*parts).distinct()
     current = read_merged(spark, path, updates.schema)
@@ -56,7 +67,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     merged = latest_state(current.drop(BUCKET_COL).unionByName(latest.drop(BUCKET_COL)),
                           keys, order_col)
     staging = scratch_path(spark, "merge-staging")
-    with_bucket(merged, hash_keys, buckets).select(*columns).write.parquet(staging)
+    rebalanced(with_bucket(merged, hash_keys, buckets).select(*columns), parts).write.parquet(staging)
     try:
         staged = spark.read.schema(latest.select(*columns).schema).parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

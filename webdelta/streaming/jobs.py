@@ -14,7 +14,7 @@ from webdelta.session import join_path, output_dir
 from webdelta.sources.frames import empty_frame
 from webdelta.sources.merge import merge_latest, read_merged
 from webdelta.sources.schemas import VISIT_LOG
-from webdelta.sources.tables import path_exists, read_stream
+from webdelta.sources.tables import delete_own_path, path_exists, read_stream
 
 BATCH_COL = "batch"
 VALIDATION_COLUMNS = ["report_id", "kind", "is_valid", "has_analysis", "n_items"]
@@ -40,6 +40,19 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, handler, output_mode
     writer.start().awaitTermination()
 
 
+def staged_batch(spark: SparkSession, batch: DataFrame, home: str, batch_id: int):
+    """Write a micro-batch's rows to a staging folder and return (rows read back, folder).
+
+    A micro-batch and its session run without adaptive execution.  Reading
+    the written rows through the application's own session gives the merge
+    an ordinary batch plan (partition coalescing, skew splitting) and keeps a
+    replay of the batch cheap.
+    """
+    folder = join_path(home, "staging", f"batch={batch_id}")
+    batch.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(batch.schema).parquet(folder), folder
+
+
 def _write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows into its own partition; a replay overwrites it."""
     df.write.mode("overwrite").parquet(join_path(table, f"{BATCH_COL}={batch_id}"))
@@ -66,8 +79,10 @@ def stream_visit_upsert(spark: SparkSession, source_dir: str, home: str,
     table = join_path(home, "visits_latest")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, batch, table, keys=["version", "visit_id"],
+        rows, folder = staged_batch(spark, batch, home, batch_id)
+        merge_latest(spark, rows, table, keys=["version", "visit_id"],
                      order_col="loaded_at", partition_cols=["version"])
+        delete_own_path(spark, folder)
 
     run_until_caught_up(read_stream(spark, source_dir, "visit_log", max_files_per_trigger),
                         join_path(home, "checkpoint"), merge)
@@ -94,9 +109,11 @@ def _keyed_counts(spark: SparkSession, stream: DataFrame, keys: list[str], aggs:
     counted = stream.groupBy(*keys).agg(*aggs)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        merge_latest(batch.sparkSession, stamped, table, keys=keys, order_col="_batch",
+        stamped = batch.select("*", F.lit(batch_id).cast("long").alias("_batch"))
+        rows, folder = staged_batch(spark, stamped, home, batch_id)
+        merge_latest(spark, rows, table, keys=keys, order_col="_batch",
                      partition_cols=["version"] if "version" in keys else [])
+        delete_own_path(spark, folder)
 
     run_until_caught_up(counted, join_path(home, f"checkpoint-{name}"), merge, "update")
     schema = T.StructType(list(counted.schema.fields) + [T.StructField("_batch", T.LongType())])
