@@ -8,7 +8,6 @@ neither is set (a laptop run or a test) is a fresh local folder created.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,8 +46,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Reads ``spark.checkpoint.dir`` (or the directory already set on the
-    context).  When nothing is set, as in local runs and tests, a new local
-    folder is created and registered, so ``DataFrame.checkpoint`` works.
+    context).  Only a local-mode session (laptop runs, tests) with nothing
+    set gets a new local folder; on a cluster the setting is required,
+    because executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +56,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder on shared storage; "
+                "written tables and merge staging live there")
         configured = tempfile.mkdtemp(prefix="webdelta-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -64,12 +68,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession) -> str:
     """Root folder of the tables the jobs write.
 
-    ``spark.webdelta.outputDir`` when set, else ``<checkpoint dir>/webdelta-tables``.
+    ``spark.webdelta.outputDir`` when set, else ``<spark.checkpoint.dir>/webdelta-tables``.
+    The configured path is used as given (Spark adds a per-application
+    sub-folder only to RDD checkpoints), so tables and stream progress
+    survive an application restart.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/webdelta-tables"
+    base = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
+    return base.rstrip("/") + "/webdelta-tables"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -80,11 +88,3 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def join_path(root: str, *parts: str) -> str:
     """Join path parts with '/', for local paths and URIs alike."""
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return os.path.exists(path.replace("file://", "", 1) if path.startswith("file:") else path)
