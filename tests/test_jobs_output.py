@@ -182,3 +182,36 @@ def test_goal_conversion_changes(spark, sf):
         assert row.p_value == pytest.approx(math.erfc(abs(z) / math.sqrt(2)))
         assert row.is_significant == (row.p_value < 0.05)
         assert (row.v1_rate, row.v2_rate) == (pytest.approx(a.conversion_rate), pytest.approx(b.conversion_rate))
+
+
+def test_page_verdict_matches_brute_force(spark, sf):
+    from webdelta.operators import compare as cmp_ops, insights
+    from webdelta.sources.schemas import PAGE_MEASURES
+    pages = read_table(spark, sf, "page_stats")
+    cmp = cmp_ops.compare_page_stats(pages, [m for m, _ in PAGE_MEASURES])
+    up = down = 0
+    per_metric = {}
+    for r in cmp.where("is_significant").collect():
+        lower_better = r.metric in insights.PAGE_LOWER_IS_BETTER
+        if r.v2_value == r.v1_value:
+            continue
+        better = (r.v2_value < r.v1_value) if lower_better else (r.v2_value > r.v1_value)
+        up, down = up + better, down + (not better)
+        ups, downs = per_metric.get(r.metric, (0, 0))
+        per_metric[r.metric] = (ups + better, downs + (not better))
+    verdict = insights.page_verdict(cmp).collect()[0]
+    assert (verdict.improvements, verdict.regressions) == (up, down)
+    assert verdict.winning_version == ("v2" if up > down else "v1" if up < down else "tie")
+    best = min(per_metric.items(), key=lambda kv: (-kv[1][0], kv[0]))[0]
+    assert f"most improved measure: {best};" in verdict.reason
+
+
+def test_metric_insights_follow_direction(spark, sf):
+    rows = report_jobs.metric_insight_text_job(spark, sf).collect()
+    for r in rows:
+        rose = r.version_b > r.version_a
+        assert (" rose " in r.insight) == rose
+        lower_better = r.metric in ("bounce_rate", "visits_depth_1")
+        assert r.direction == ("regression" if rose == lower_better else "improvement")
+        assert (r.solution == "Keep the change and watch the metric in the next release.") == (
+            r.direction != "regression")
