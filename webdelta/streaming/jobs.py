@@ -40,7 +40,7 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, handler, output_mode
     writer.start().awaitTermination()
 
 
-def staged_batch(spark: SparkSession, batch: DataFrame, home: str, batch_id: int):
+def staged_batch(spark: SparkSession, batch: DataFrame, folder_root: str, batch_id: int):
     """Write a micro-batch's rows to a staging folder and return (rows read back, folder).
 
     A micro-batch and its session run without adaptive execution.  Reading
@@ -48,7 +48,7 @@ def staged_batch(spark: SparkSession, batch: DataFrame, home: str, batch_id: int
     an ordinary batch plan (partition coalescing, skew splitting) and keeps a
     replay of the batch cheap.
     """
-    folder = join_path(home, "staging", f"batch={batch_id}")
+    folder = join_path(folder_root, f"batch={batch_id}")
     batch.write.mode("overwrite").parquet(folder)
     return spark.read.schema(batch.schema).parquet(folder), folder
 
@@ -79,7 +79,7 @@ def stream_visit_upsert(spark: SparkSession, source_dir: str, home: str,
     table = join_path(home, "visits_latest")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows, folder = staged_batch(spark, batch, home, batch_id)
+        rows, folder = staged_batch(spark, batch, join_path(home, "staging"), batch_id)
         merge_latest(spark, rows, table, keys=["version", "visit_id"],
                      order_col="loaded_at", partition_cols=["version"])
         delete_own_path(spark, folder)
@@ -110,7 +110,7 @@ def _keyed_counts(spark: SparkSession, stream: DataFrame, keys: list[str], aggs:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.select("*", F.lit(batch_id).cast("long").alias("_batch"))
-        rows, folder = staged_batch(spark, stamped, home, batch_id)
+        rows, folder = staged_batch(spark, stamped, join_path(home, f"staging-{name}"), batch_id)
         merge_latest(spark, rows, table, keys=keys, order_col="_batch",
                      partition_cols=["version"] if "version" in keys else [])
         delete_own_path(spark, folder)
