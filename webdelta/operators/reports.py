@@ -9,8 +9,6 @@ from webdelta.functions.change import abs_change_pct, change_sign, severity
 from webdelta.functions.parsing import LOOSE_DECIMAL_TEXT
 from webdelta.functions.text import metric_label
 
-REPORT_ITEM_COLUMNS = ["report_id", "item_no", "metric", "unit", "version_a", "version_b",
-                       "relative_change", "insight", "solution"]
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 NUMERIC_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 

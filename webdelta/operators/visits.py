@@ -9,12 +9,6 @@ from webdelta.functions.parsing import (
     id_list_length, is_bounce, parse_duration, parse_id_list, url_or_unknown,
 )
 
-CLEAN_VISIT_COLUMNS = [
-    "version", "visit_id", "counter_id", "client_id", "watch_ids", "hits_count",
-    "is_bounce", "is_new_user", "visit_date", "start_ts", "start_ts_utc",
-    "duration_sec", "start_url", "end_url", "goal_ids", "lists_ok", "loaded_at",
-]
-
 
 def visit_depth(visits: DataFrame) -> DataFrame:
     """Each visit row with its depth (number of listed hits) and bounce flag.
