@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from webdelta.functions.change import abs_change_pct, ratio, severity
 from webdelta.operators import compare, goals, site, reports
@@ -16,6 +17,9 @@ from webdelta.sources.sinks import write_and_read
 from webdelta.sources.tables import read_metric_table, read_table, require_columns
 
 GOAL_STAT_REQUIRED = ["goal_id", "avg_steps", "avg_duration_sec", "version"]
+GOAL_STATS_SCHEMA = T.StructType([
+    T.StructField("goal_id", T.LongType()), T.StructField("avg_steps", T.DoubleType()),
+    T.StructField("avg_duration_sec", T.DoubleType()), T.StructField("version", T.StringType())])
 VISIT_CHANGE_METRICS = ["total_visits", "new_users", "visits_depth_1", "visits_depth_2plus",
                         "session_duration_sec", "new_user_rate", "bounce_rate",
                         "user_engagement", "deep_visits_rate"]
@@ -33,7 +37,7 @@ def goal_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the goal stats table, read it back, check its columns and compare common goals."""
     s = settings_for(spark)
     write_goal_stats(spark, data_dir)
-    stats = read_metric_table(spark, join_path(output_dir(spark), "goal_stats"))
+    stats = read_metric_table(spark, join_path(output_dir(spark), "goal_stats"), GOAL_STATS_SCHEMA)
     require_columns(stats, GOAL_STAT_REQUIRED, "goal_stats")
     return compare.compare_goal_stats(stats, s.base, s.cand, s.threshold)
 

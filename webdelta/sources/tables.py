@@ -6,9 +6,12 @@ named ``<table>.parquet``.  Readers always apply the declared schema.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from webdelta.session import join_path
+from webdelta.sources.frames import empty_frame
 from webdelta.sources.schemas import RAW_TABLES
 
 
@@ -53,11 +56,21 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(conf).delete(hpath, True)
 
 
-def read_metric_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a metric table written earlier; a missing table is an error."""
+def read_metric_table(spark: SparkSession, path: str,
+                      empty_schema: T.StructType | None = None) -> DataFrame:
+    """Read a metric table written earlier; a missing table is an error.
+
+    A table written from an empty result with partition columns has no data
+    files to take a schema from; ``empty_schema`` then gives its columns.
+    """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"metric table not found: {path}")
-    return spark.read.parquet(path)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if empty_schema is None or err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return empty_frame(spark, empty_schema)
 
 
 def require_columns(df: DataFrame, required: list[str], table: str = "table") -> DataFrame:
