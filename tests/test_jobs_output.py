@@ -215,3 +215,19 @@ def test_metric_insights_follow_direction(spark, sf):
         assert r.direction == ("regression" if rose == lower_better else "improvement")
         assert (r.solution == "Keep the change and watch the metric in the next release.") == (
             r.direction != "regression")
+
+
+def test_command_line_runner(spark, sf, fresh_dir):
+    from webdelta.plans import run
+    from webdelta.session import OUTPUT_DIR_CONF
+    before = spark.conf.get(OUTPUT_DIR_CONF)
+    try:
+        result = os.path.join(fresh_dir, "result")
+        assert run.main(["top_pages", "--data-dir", sf, "--out-dir", fresh_dir,
+                         "--conf", "spark.webdelta.topPages=3", "--result", result]) == 0
+        rows = spark.read.parquet(result).collect()
+        assert sorted({r.version for r in rows}) == ["v1", "v2"] and len(rows) == 6
+    finally:
+        spark.conf.set(OUTPUT_DIR_CONF, before)
+        spark.conf.unset("spark.webdelta.topPages")
+    assert len(run.available_jobs()) >= 74
