@@ -22,7 +22,11 @@ def metrics_report(significant: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def goals_report(goal_cmp: DataFrame, labels: DataFrame, units: DataFrame) -> DataFrame:
-    """Each goal with any significant change, its labels and **both** compared metrics."""
+    """Each goal with any significant change, its labels and **both** compared metrics.
+
+    ``labels`` holds at most one row per goal id (see ``goals.catalog_labels``);
+    goals missing from it keep NULL labels.
+    """
     with_units = goal_cmp.join(units.select("metric", "unit"), "metric", "left")
     item = F.struct("metric", "unit", F.col("v1_value").alias("version_a"),
                     F.col("v2_value").alias("version_b"),

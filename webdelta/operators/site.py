@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from webdelta.functions.change import ratio
 from webdelta.functions.parsing import id_list_length, parse_duration, url_or_unknown
-from webdelta.sources.frames import combine_by_key, string_values
+from webdelta.sources.frames import combine_by_key
 
 KEY_METRICS = [
     "total_visits", "total_hits", "unique_users", "new_users", "new_user_rate",
@@ -236,17 +236,17 @@ def key_metrics(site: DataFrame, base: str = "v1", cand: str = "v2",
                 names: list[str] | None = None) -> DataFrame:
     """Ten key metrics as rows, with the baseline and candidate values as double columns.
 
-    A version absent from ``site`` gives 0 for all its metrics.
+    One global aggregate picks each metric's value per version from the
+    wide rows; the fixed list of names then becomes the rows, so all ten are
+    present and a version absent from ``site`` gives 0 for all its metrics.
     """
     names = names or KEY_METRICS
-    long = site.select(
-        "version",
-        F.inline(F.array(*[F.struct(F.lit(m).alias("metric"),
-                                    F.col(m).cast("double").alias("value")) for m in names])))
-    agg = long.groupBy("metric").agg(
-        F.max(F.when(F.col("version") == base, F.col("value"))).alias("_a"),
-        F.max(F.when(F.col("version") == cand, F.col("value"))).alias("_b"))
-    metrics = string_values(site.sparkSession, "metric", names)
-    return (metrics.join(agg, "metric", "left")
-            .select("metric", F.coalesce("_a", F.lit(0.0)).alias(base),
-                    F.coalesce("_b", F.lit(0.0)).alias(cand)))
+    is_a, is_b = F.col("version") == base, F.col("version") == cand
+    picked = site.agg(
+        *[F.max(F.when(is_a, F.col(m).cast("double"))).alias(f"_a_{m}") for m in names],
+        *[F.max(F.when(is_b, F.col(m).cast("double"))).alias(f"_b_{m}") for m in names])
+    rows = F.array(*[F.struct(F.lit(m).alias("metric"),
+                              F.coalesce(F.col(f"_a_{m}"), F.lit(0.0)).alias(base),
+                              F.coalesce(F.col(f"_b_{m}"), F.lit(0.0)).alias(cand))
+                     for m in names])
+    return picked.select(F.inline(rows))

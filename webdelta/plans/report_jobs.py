@@ -39,8 +39,7 @@ def metrics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goals_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     cmp = goal_comparison(spark, data_dir)
-    labels = goals.label_goals(cmp.select("goal_id").distinct(),
-                               read_table(spark, data_dir, "goal_catalog"))
+    labels = goals.catalog_labels(read_table(spark, data_dir, "goal_catalog"))
     return reports.goals_report(cmp, labels, read_table(spark, data_dir, "metric_units"))
 
 

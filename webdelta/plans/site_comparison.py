@@ -59,7 +59,7 @@ def run_site_comparison(spark: SparkSession, data_dir: str, out_dir: str,
 
     require_columns(stats, ["goal_id", "avg_steps", "avg_duration_sec", "version"], "goal_stats")
     goal_cmp = compare.compare_goal_stats(stats, s.base, s.cand, s.threshold)
-    labels = goals.label_goals(goal_cmp.select("goal_id").distinct(), catalog)
+    labels = goals.catalog_labels(catalog)
     goal_items = reports.goals_report(goal_cmp, labels, units)
     write_document(reports.analysis_document(goal_items), "document",
                    join_path(out_dir, "goals_report"))

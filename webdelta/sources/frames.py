@@ -12,11 +12,6 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def string_values(spark: SparkSession, column: str, values: list[str]) -> DataFrame:
-    """One row per value, in a single string column."""
-    return spark.range(1).select(F.explode(F.array(*[F.lit(v) for v in values])).alias(column))
-
-
 def combine_by_key(frames: list[DataFrame], key: str) -> DataFrame:
     """Merge frames that each hold one row per ``key`` and disjoint columns into one row per key.
 
