@@ -9,6 +9,8 @@ spark.webdelta.threshold       significance threshold, percent     20
 spark.webdelta.topN            URLs kept per version               200
 spark.webdelta.topPages        pages listed per version            10
 spark.webdelta.sitePattern     regex matching site URLs at start   the shop's own host
+spark.webdelta.streamMax...    files per streaming micro-batch     1000
+                               (``streamMaxFilesPerTrigger``)
 =============================  ==================================  ==========
 """
 

@@ -25,6 +25,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+MAX_FILES_PER_TRIGGER_CONF = "spark.webdelta.streamMaxFilesPerTrigger"
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a raw table as a stream of export files.
@@ -32,12 +36,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     New files named ``<table>*.parquet`` arriving in ``data_dir`` (a single
     ``<table>.parquet`` file, or parts such as ``<table>-0001.parquet``) are
     picked up in order of arrival.  The schema is declared, never inferred.
+    Each micro-batch takes at most ``max_files_per_trigger`` files (default
+    from ``spark.webdelta.streamMaxFilesPerTrigger``, else 1000), so a large
+    backlog is worked off in bounded batches.
     """
-    reader = (spark.readStream.schema(RAW_TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    limit = max_files_per_trigger or int(
+        spark.conf.get(MAX_FILES_PER_TRIGGER_CONF, str(DEFAULT_MAX_FILES_PER_TRIGGER)))
+    return (spark.readStream.schema(RAW_TABLES[name])
+            .option("pathGlobFilter", f"{name}*.parquet")
+            .option("maxFilesPerTrigger", str(limit))
+            .parquet(data_dir))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
