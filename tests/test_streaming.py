@@ -95,3 +95,20 @@ def test_merge_is_idempotent_and_order_free(spark, tmp_path):
     want = duck_rows(duck(odd), SQL["upsert_visits"])
     assert_same(spark_rows(read_merged(spark, forward, VISIT_LOG)), want, "forward")
     assert_same(spark_rows(read_merged(spark, backward, VISIT_LOG)), want, "backward")
+
+
+@pytest.mark.parametrize("name,table,runner", [
+    ("stream_hourly_hits", "hit_log", jobs.stream_hourly_hits),
+    ("stream_goal_counts", "visit_log", jobs.stream_goal_counts),
+])
+def test_distinct_counts_across_micro_batches(spark, tmp_path, name, table, runner):
+    odd = os.path.join(data_root(), "odd")
+    source = tmp_path / "source"
+    source.mkdir()
+    split_table(odd, table, str(source), 4, seed=3)
+    spark.conf.set("spark.webdelta.streamMaxFilesPerTrigger", "1")
+    try:
+        result = runner(spark, str(source), str(tmp_path / "home"))
+    finally:
+        spark.conf.unset("spark.webdelta.streamMaxFilesPerTrigger")
+    assert_same(spark_rows(result), duck_rows(duck(odd), SQL[name]), name)

@@ -124,20 +124,27 @@ def _keyed_counts(spark: SparkSession, stream: DataFrame, keys: list[str], aggs:
 
 def _distinct_counts(spark: SparkSession, stream: DataFrame, keys: list[str],
                      distinct_cols: list[str], out: str, home: str, name: str) -> DataFrame:
-    """Distinct ``distinct_cols`` per key: the state store drops values seen before.
-
-    Each batch only carries first sightings, so per-batch counts add up; they
-    are written per batch and summed on read.
+    """Distinct ``distinct_cols`` per key, counted once across all micro-batches.
+
+    Each (key, value) pair is a group of a streaming aggregation that keeps the
+    micro-batch time it was first and last seen.  Update mode emits only
+    pairs the current batch touched, so a pair is new exactly when both times
+    are equal; per-batch counts of new pairs add up, are written per batch and
+    summed on read.  Unlike a streaming de-duplication, the aggregation is
+    partial before its shuffle, so many copies of one pair collapse per task.
     """
     table = join_path(home, name)
-    firsts = stream.dropDuplicates(keys + distinct_cols)
+    seen = (stream.select(*keys, *distinct_cols, F.current_timestamp().alias("_ts"))
+            .groupBy(*keys, *distinct_cols)
+            .agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(out)),
+        new = batch.where(F.col("_first") == F.col("_last"))
+        _write_batch_partition(new.groupBy(*keys).agg(F.count(F.lit(1)).alias(out)),
                                table, batch_id)
 
-    run_until_caught_up(firsts, join_path(home, f"checkpoint-{name}"), write)
-    key_fields = [f for f in firsts.schema.fields if f.name in keys]
+    run_until_caught_up(seen, join_path(home, f"checkpoint-{name}"), write, "update")
+    key_fields = [f for f in stream.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField(out, T.LongType())])
     return (_read_batches(spark, table, schema).groupBy(*keys)
             .agg(F.sum(out).cast("long").alias(out)))
