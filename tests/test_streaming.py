@@ -112,3 +112,20 @@ def test_distinct_counts_across_micro_batches(spark, tmp_path, name, table, runn
     finally:
         spark.conf.unset("spark.webdelta.streamMaxFilesPerTrigger")
     assert_same(spark_rows(result), duck_rows(duck(odd), SQL[name]), name)
+
+
+def test_report_stream_ignores_redelivered_files(spark, tmp_path):
+    from webdelta.operators.reports import validate_responses
+    odd = os.path.join(data_root(), "odd")
+    staged, source = tmp_path / "staged", tmp_path / "source"
+    staged.mkdir()
+    source.mkdir()
+    paths = split_table(odd, "report_log", str(staged), 2, seed=5)
+    home = str(tmp_path / "home")
+    for p in paths:
+        shutil.copy(p, source)
+    jobs.stream_report_validation(spark, str(source), home)
+    shutil.copy(paths[0], source / "report_log-redelivered.parquet")
+    result = jobs.stream_report_validation(spark, str(source), home)
+    batch = validate_responses(read_table(spark, odd, "report_log")).drop("body")
+    assert_same(spark_rows(result), spark_rows(batch), "redelivered")

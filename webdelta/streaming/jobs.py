@@ -230,23 +230,29 @@ def stream_goal_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_report_validation(spark: SparkSession, source_dir: str, home: str) -> DataFrame:
     """Validate responses as they arrive; valid and invalid rows land in separate tables.
 
-    A report id seen before is dropped by the state store, so each report is
-    checked and stored once even if its file is delivered again.
+    Report ids are unique in the export, so a repeated delivery is a copy of
+    the whole row.  Rows are grouped with the micro-batch time they were first
+    and last seen (a partial aggregate, so copies collapse before the state
+    shuffle); a row is stored in the batch where both times are equal, so each
+    report is checked and stored once even if its file is delivered again.
     """
-    checked = validate_responses(read_stream(spark, source_dir, "report_log")
-                                 .dropDuplicates(["report_id"]))
+    checked = validate_responses(read_stream(spark, source_dir, "report_log"))
+    cols = VALIDATION_COLUMNS + ["body"]
+    seen = (checked.select(*cols, F.current_timestamp().alias("_ts")).groupBy(*cols)
+            .agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last")))
     results, quarantine = join_path(home, "report_checks"), join_path(home, "report_quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        new = batch.where(F.col("_first") == F.col("_last")).select(*cols)
+        new.persist()
         try:
-            _write_batch_partition(batch.drop("body"), results, batch_id)
-            _write_batch_partition(batch.where(~F.col("is_valid"))
+            _write_batch_partition(new.drop("body"), results, batch_id)
+            _write_batch_partition(new.where(~F.col("is_valid"))
                                    .select("report_id", "kind", "body"), quarantine, batch_id)
         finally:
-            batch.unpersist()
+            new.unpersist()
 
-    run_until_caught_up(checked, join_path(home, "checkpoint"), write)
+    run_until_caught_up(seen, join_path(home, "checkpoint"), write, "update")
     schema = T.StructType([f for f in checked.schema.fields if f.name in VALIDATION_COLUMNS])
     return _read_batches(spark, results, schema).select(*VALIDATION_COLUMNS)
 
