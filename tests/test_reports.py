@@ -159,3 +159,40 @@ def test_analysis_document_round_trip(spark, golden_goal_cmp):
     doc = json.loads(reports.analysis_document(items).collect()[0].document)
     assert sorted(i["metric"] for i in doc["analysis"]) == ["avg_duration_sec", "avg_steps"]
     assert set(doc["analysis"][0]) == {"metric", "unit", "version_a", "version_b", "relative_change"}
+
+
+def test_report_document_round_trip(spark, tmp_path, golden_goal_cmp):
+    from webdelta.sources.sinks import read_report, write_document
+    units = spark.createDataFrame(UNITS, "metric string, unit string")
+    items = reports.metrics_report(compare.significant_only(
+        golden_goal_cmp.where("goal_id = 225392736").drop("goal_id")), units)
+    path = str(tmp_path / "report")
+    write_document(reports.analysis_document(items), "document", path)
+    back = read_report(spark, path, "metric string, unit string, version_a double, "
+                                    "version_b double, relative_change double")
+    assert sorted(tuple(r)[1:] for r in back.collect()) == sorted(tuple(r) for r in items.collect())
+    assert [r.item_no for r in back.orderBy("item_no").collect()] == [1, 2]
+
+
+def test_summary_table(report_log):
+    items = reports.report_items(reports.validate_responses(report_log), "metrics")
+    rows = {r.metric: r for r in reports.summary_table(reports.grade_items(items)
+                                                       .where("report_id = 1")).collect()}
+    assert rows["unique_users"].version_a_text == "466010.00"
+    assert rows["unique_users"].change_text == "+43.6%"
+    assert rows["hits_per_user"].change_text == "-23.2%"
+    assert rows["top_pages_count"].severity == "critical"
+
+
+def test_read_versioned(spark, tmp_path):
+    import os
+    from webdelta.sources.tables import read_versioned, select_versions
+    from tests.fixtures import EDGE_VISITS, write_folder
+    for version in ("v1", "v2"):
+        write_folder(spark, str(tmp_path / version),
+                     visits=[r for r in EDGE_VISITS if r[1] == version])
+    df = read_versioned(spark, {v: os.path.join(str(tmp_path / v), "visit_log.parquet")
+                                for v in ("v1", "v2")}, "visit_log")
+    assert sorted((r.version, r.visit_id) for r in df.collect()) == sorted(
+        (r[1], r[0]) for r in EDGE_VISITS)
+    assert select_versions(df, ["v2"]).count() == 2

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from webdelta.functions.change import abs_change_pct, change_sign, severity
 from webdelta.functions.parsing import LOOSE_DECIMAL_TEXT
-from webdelta.functions.text import metric_label
+from webdelta.functions.text import format_value, metric_label
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 NUMERIC_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
@@ -220,6 +220,27 @@ def grade_items(items: DataFrame) -> DataFrame:
         severity(size).alias("severity"))
 
 
+def summary_table(graded: DataFrame, units: DataFrame | None = None) -> DataFrame:
+    """The dashboard's summary rows: label, both values with unit, signed change, grade.
+
+    Values are shown with two decimals followed by the unit, the change with
+    one decimal and the sign of the candidate's move ('+' up, '-' otherwise).
+    ``units`` (metric, unit) supplies units when the graded rows have none.
+    """
+    rows = graded
+    if "unit" not in rows.columns:
+        rows = (rows.join(units.select("metric", "unit"), "metric", "left") if units is not None
+                else rows.select("*", F.lit(None).cast("string").alias("unit")))
+    change_text = F.when(F.col("abs_change").isNotNull(),
+                         F.concat(F.coalesce(F.col("sign"), F.lit("")),
+                                  F.format_string("%.1f%%", F.col("abs_change"))))
+    keys = [c for c in ("report_id", "item_no") if c in rows.columns]
+    return rows.select(*keys, "metric", "label",
+                       format_value(F.col("version_a"), F.col("unit")).alias("version_a_text"),
+                       format_value(F.col("version_b"), F.col("unit")).alias("version_b_text"),
+                       change_text.alias("change_text"), "severity")
+
+
 def severity_summary(graded: DataFrame, keys: list[str] = ("report_id",)) -> DataFrame:
     """Items, serious-only and critical counts per report (serious excludes critical)."""
     return graded.groupBy(*keys).agg(

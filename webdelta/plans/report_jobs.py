@@ -78,6 +78,14 @@ def grade_metrics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.grade_items(_report_items(spark, data_dir))
 
 
+def report_summary_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display rows of every saved metric report item: label, values with unit, signed change, grade."""
+    items = _report_items(spark, data_dir)
+    graded = reports.grade_items(items).join(
+        items.select("report_id", "item_no", "unit"), ["report_id", "item_no"])
+    return reports.summary_table(graded)
+
+
 def report_severity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items, serious and critical changes per saved metric report."""
     return reports.severity_summary(reports.grade_items(_report_items(spark, data_dir)))

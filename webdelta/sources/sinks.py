@@ -44,3 +44,16 @@ def write_json_lines(df: DataFrame, column: str, path: str) -> None:
 def write_document(df: DataFrame, column: str, path: str) -> None:
     """Write a one-row frame holding a whole JSON document as a single UTF-8 text file."""
     df.select(column).coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_report(spark: SparkSession, path: str, item_schema: str) -> DataFrame:
+    """Read ``{"analysis": [...]}`` report documents back as one row per item.
+
+    Documents may be pretty-printed, so each file is read as one JSON value
+    (``multiLine``); ``item_schema`` is the DDL of an item, for example
+    ``"metric string, unit string, version_a double, version_b double,
+    relative_change double"``.  ``item_no`` is the item's 1-based position.
+    """
+    doc = spark.read.schema(f"analysis array<struct<{item_schema}>>").option("multiLine", True).json(path)
+    return doc.select(F.posexplode("analysis").alias("pos", "item")).select(
+        (F.col("pos") + 1).cast("int").alias("item_no"), "item.*")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webdelta.session import join_path
@@ -29,6 +30,27 @@ MAX_FILES_PER_TRIGGER_CONF = "spark.webdelta.streamMaxFilesPerTrigger"
 DEFAULT_MAX_FILES_PER_TRIGGER = 1000
 
 
+def read_versioned(spark: SparkSession, paths_by_version: dict[str, str], name: str) -> DataFrame:
+    """Read exports kept as one file (or folder) per site version and tag each row.
+
+    Each path is read with the table's declared schema minus ``version``;
+    the version label becomes a literal column and the parts are appended.
+    Spark plans the union as one scan per part with no shuffle.
+    """
+    schema = T.StructType([f for f in RAW_TABLES[name].fields if f.name != "version"])
+    parts = [spark.read.schema(schema).parquet(path).withColumn("version", F.lit(version))
+             for version, path in paths_by_version.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(*RAW_TABLES[name].names)
+
+
+def select_versions(df: DataFrame, labels: list[str]) -> DataFrame:
+    """Rows of the given versions only."""
+    return df.where(F.col("version").isin(*labels))
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a raw table as a stream of export files.
