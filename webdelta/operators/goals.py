@@ -90,8 +90,9 @@ def catalog_labels(catalog: DataFrame) -> DataFrame:
 def label_goals(goals: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach dictionary names and descriptions; goals missing from the dictionary keep NULLs.
 
-    The dictionary is a small dimension; the join lets adaptive execution
-    broadcast it once its size is known at run time.
+    The dictionary is a small dimension; adaptive execution broadcasts it
+    into the join once its measured size is under the broadcast threshold,
+    and keeps a shuffle join otherwise.
     """
     return (goals.select("goal_id").join(catalog_labels(catalog), "goal_id", "left")
             .select("goal_id", "goal_name", "goal_description"))
@@ -103,7 +104,8 @@ def goal_conversion_rates(visits: DataFrame) -> DataFrame:
     A visit counts once per goal however often it reached it; invalid goal
     elements are left out.  The denominator is every visit row of the
     version, so rates of different goals are comparable.  Version totals are
-    one row per version and join the per-goal counts at run time by broadcast.
+    one row per version; adaptive execution broadcasts them into the join once
+    their measured size is under the broadcast threshold.
     """
     reached = (visits.select("version", F.explode(F.array_distinct(parse_id_list("goal_ids")))
                              .alias("goal_id"))
