@@ -17,22 +17,32 @@ OUTPUT_DIR_CONF = "spark.webdelta.outputDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+}
+
+
 def build_session(app_name: str = "webdelta", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
-    Adaptive execution re-plans joins and coalesces partitions at run time;
-    skew-join splitting handles hot URLs and clients.  The UI is off.
+    Defaults apply only where ``spark-submit`` or the environment set nothing:
+    adaptive execution re-plans joins, coalesces small shuffle partitions
+    toward 128 MB and splits skewed ones.  Size ``spark.sql.shuffle.partitions``
+    for the largest shuffle at the target scale.
     """
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.sources.partitionOverwriteMode", "static")
-    )
+    from pyspark import SparkConf
+
+    given = SparkConf()
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in SESSION_DEFAULTS.items():
+        if not given.contains(key):
+            builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
