@@ -231,3 +231,23 @@ def test_command_line_runner(spark, sf, fresh_dir):
         spark.conf.set(OUTPUT_DIR_CONF, before)
         spark.conf.unset("spark.webdelta.topPages")
     assert len(run.available_jobs()) >= 74
+
+
+def test_entry_page_bounce_changes(spark, sf):
+    from webdelta.plans import url_jobs
+    stats = {(r.version, r.url): r for r in url_jobs.url_entry_stats_job(spark, sf).collect()}
+    rows = {r.url: r for r in url_jobs.entry_page_bounce_changes_job(spark, sf).collect()}
+    both = {u for v, u in stats if v == "v1"} & {u for v, u in stats if v == "v2"}
+    assert set(rows) == both
+    for url, r in rows.items():
+        a, b = stats[("v1", url)], stats[("v2", url)]
+        assert (r.v1_visits, r.v2_visits) == (a.page_visits, b.page_visits)
+        assert r.v1_bounce_rate == pytest.approx(a.page_bounces / a.page_visits * 100)
+        x1, n1, x2, n2 = a.page_bounces, a.page_visits, b.page_bounces, b.page_visits
+        p = (x1 + x2) / (n1 + n2)
+        if 0 < p < 1:
+            z = (x2 / n2 - x1 / n1) / math.sqrt(p * (1 - p) * (1 / n1 + 1 / n2))
+            assert r.z_score == pytest.approx(z)
+            assert r.p_value == pytest.approx(math.erfc(abs(z) / math.sqrt(2)))
+        else:
+            assert r.z_score is None and r.p_value is None and not r.is_significant
