@@ -13,6 +13,7 @@ from webdelta.functions.parsing import (
 )
 from webdelta.functions.text import metric_label
 
+# Id-list texts made up for the test, including deliberately broken ones.
 ID_CASES = [
     ("[1,2]", [1, 2]), ('["1","2"]', [1, 2]), ("[1, 2 ]", [1, 2]), ("[]", []),
     ("[9223372036854775807]", [9223372036854775807]),
@@ -32,6 +33,7 @@ def test_parse_id_list(spark):
 
 
 def test_parse_duration(spark):
+    # Duration texts made up for the test, including malformed ones.
     cases = [("12", 12.0), ("12.5", 12.5), ("-3", -3.0), ("+4.25", 4.25), ("n/a", None),
              ("", None), (None, None), (" 5", None), ("5 ", None), ("1e3", None), ("12.", None)]
     df = spark.createDataFrame(cases, "t string, want double")
@@ -41,6 +43,7 @@ def test_parse_duration(spark):
 
 def test_site_url_match(spark):
     pattern = r"^https?://(www[.])?shop[.]example"
+    # URLs made up for the test.
     cases = [("https://shop.example/a", True), ("http://www.shop.example", True),
              ("https://shop.example.mirror.test/x", True),  # the pattern's end is open
              ("HTTPS://shop.example/a", False), ("https://Shop.example", False),
