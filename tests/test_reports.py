@@ -64,6 +64,8 @@ RESPONSES = [
     (12, "metrics", json.dumps({"analysis": "[1, 2]"})),
     (13, "metrics", json.dumps({"analysis": [1]}) + " trailing"),
     (14, "metrics", json.dumps([{"analysis": [1]}])),
+    (15, "metrics", "1],[2"),
+    (16, "metrics", json.dumps({"analysis": []}) + " " + json.dumps({"analysis": []})),
 ]
 
 
@@ -81,6 +83,7 @@ def test_validate_responses(report_log):
         5: (False, None, None), 6: (False, None, None), 7: (False, None, None),
         8: (True, False, 0), 9: (True, True, 3), 10: (True, True, 1), 11: (True, True, 0),
         12: (True, False, 0), 13: (False, None, None), 14: (True, False, 0),
+        15: (False, None, None), 16: (False, None, None),
     }
 
 

@@ -143,12 +143,13 @@ def goals_payload(goal_cmp: DataFrame, coverage: DataFrame, base: str = "v1",
 def is_single_json(text: Column) -> Column:
     """True when the whole text, apart from surrounding white space, is one JSON value.
 
-    Wrapping the text in brackets turns "one value" into "an array of exactly
-    one element", which the JVM-side JSON scanner checks: trailing text,
-    fences, prose and truncation all fail.
+    The text is wrapped as ``[text,0]``: it is one value exactly when that is
+    an array of two elements, which the JVM-side JSON scanner checks.
+    Trailing text, a second value, fences, prose, truncation and empty text
+    all fail.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.coalesce(text.isNotNull() & (F.json_array_length(wrapped) == 1), F.lit(False))
+    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
+    return F.coalesce(text.isNotNull() & (F.json_array_length(wrapped) == 2), F.lit(False))
 
 
 def validate_responses(reports: DataFrame) -> DataFrame:
