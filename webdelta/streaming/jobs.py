@@ -139,9 +139,11 @@ def _distinct_counts(spark: SparkSession, stream: DataFrame, keys: list[str],
             .agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # One row per key the batch touched (hours or goals of a version), a
+        # small set: written as one file rather than one per state partition.
         new = batch.where(F.col("_first") == F.col("_last"))
-        _write_batch_partition(new.groupBy(*keys).agg(F.count(F.lit(1)).alias(out)),
-                               table, batch_id)
+        counts = new.groupBy(*keys).agg(F.count(F.lit(1)).alias(out)).coalesce(1)
+        _write_batch_partition(counts, table, batch_id)
 
     run_until_caught_up(seen, join_path(home, f"checkpoint-{name}"), write, "update")
     key_fields = [f for f in stream.schema.fields if f.name in keys]
