@@ -126,10 +126,10 @@ def beta_prior(hosts: int, docs: int, failed: int, squares: float, docs_squared:
     return mean, min(most, max(least, chance / between - 1))
 
 
-def judge(docs: DataFrame, counts: str = "counts", host: str = "source") -> DataFrame:
-    """Add a struct column ``verdict`` (base_failed, kept, failure_rate) to counted documents.
+def judge(docs: DataFrame, counts: str = "_counts", host: str = "source") -> DataFrame:
+    """Add a struct column ``_verdict`` (base_failed, kept, failure_rate) to counted documents.
 
-    ``docs`` has the struct column ``counts`` made by ``count_text``.  It is read
+    ``docs`` has the struct column ``counts`` names, made by ``count_text``.  It is read
     twice, so pass a written table.  Only one row per host meets the documents
     in a join; a host with a large share of all rows is split by adaptive
     execution when the host table is too large to broadcast.
@@ -142,4 +142,4 @@ def judge(docs: DataFrame, counts: str = "counts", host: str = "source") -> Data
                        F.col("rates.failure_rate").alias("failure_rate"))
     joined = docs.alias("docs").join(
         rates.alias("rates"), F.col(f"docs.{host}").eqNullSafe(F.col("rates.host")), "left")
-    return joined.select("docs.*", verdict.alias("verdict"))
+    return joined.select("docs.*", verdict.alias("_verdict"))

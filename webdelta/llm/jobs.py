@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webdelta.llm import benchmark_overlap, host_rules, html_text, simhash, toxicity
+from webdelta.llm import (
+    benchmark_overlap, host_rules, html_text, license_scan, personal_data, simhash, source_mix, toxicity,
+    web_archive,
+)
 from webdelta.llm.storage import written
+from webdelta.session import scratch_path
 from webdelta.sources.tables import table_path
 
 
@@ -44,13 +48,47 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document and whether its host's record lets it stay."""
     docs = _table(spark, data_dir, "documents")
-    counted = written(docs.select("doc_id", "source", host_rules.count_text("text").alias("counts")), "quality-counts")
+    counted = written(docs.select("doc_id", "source", host_rules.count_text("text").alias("_counts")), "quality-counts")
     judged = host_rules.judge(counted)
-    return judged.select("doc_id", *[f"counts.{name}" for name in host_rules.COUNTS[:-1]],
-                         "verdict.base_failed", "verdict.kept", "source", "verdict.failure_rate")
+    return judged.select("doc_id", *[f"_counts.{name}" for name in host_rules.COUNTS[:-1]],
+                         "_verdict.base_failed", "_verdict.kept", "source", "_verdict.failure_rate")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near duplicates of every document."""
     groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", simhash.hex_digits(F.col("fingerprint")))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices of every document."""
+    return license_scan.license_matches(_table(spark, data_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and places."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.with_spans(docs, personal_data.train_secret_classifier(docs))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"] != personal_data.SECRET)
+    return found.select(
+        "doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(personal_data.listed(base), 256).alias("base_sha256"),
+        personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to train on, how often and in what order, so that sources meet their target weights."""
+    docs = _table(spark, data_dir, "documents")
+    plan = source_mix.mixing_plan(docs)
+    return source_mix.mix_sources(docs.select("doc_id", "source"), plan)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every web page to archives, then look all of them up by URL and read them back."""
+    pages = _table(spark, data_dir, "pages")
+    folder = scratch_path(spark, "archive")
+    index = web_archive.build_index(web_archive.write_archive(pages, folder))
+    captures = web_archive.find_captures(index, pages.select(web_archive.url_key(F.col("url")).alias("key")))
+    return web_archive.read_records(captures, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
