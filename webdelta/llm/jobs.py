@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webdelta.llm import (
-    benchmark_overlap, host_rules, html_text, license_scan, personal_data, simhash, source_mix, toxicity,
-    web_archive,
+    benchmark_overlap, host_rules, html_text, license_scan, personal_data, repeated_passages, simhash,
+    source_mix, toxicity, web_archive,
 )
 from webdelta.llm.storage import written
 from webdelta.session import scratch_path
@@ -92,3 +92,9 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = web_archive.find_captures(index, pages.select(web_archive.url_key(F.col("url")).alias("key")))
     return web_archive.read_records(captures, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier place already has."""
+    docs = _table(spark, data_dir, "documents")
+    return repeated_passages.remove_repeated_passages(docs).drop("kept_text")
