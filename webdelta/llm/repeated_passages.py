@@ -20,6 +20,7 @@ same place in them is no earlier occurrence.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,7 @@ from xxhash import xxh64_intdigest
 WINDOW_WORDS = 20
 BLOCK_WORDS = WINDOW_WORDS // 2
 BUCKET_BYTES = 16 << 20
+WINDOWS_AT_ONCE = 1 << 20
 PACKED = "bucket int, settled boolean, keys binary, docs binary, places binary"
 PLACE = "doc_id long, place int"
 
@@ -50,14 +52,30 @@ def _rolling(words: list[bytes], size: int) -> np.ndarray:
     return rolled ^ (rolled >> np.uint64(32))
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Bytes of the values by significance: the high ones hardly change and compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+def _squeezed(values: np.ndarray) -> bytes:
+    """Compressed differences of neighbours, their bytes in order of significance: the high ones are mostly zero."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return zlib.compress(steps.view(np.uint8).reshape(len(steps), -1).T.tobytes(), 1)
 
 
-def _unplaned(data: bytes, kind) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+def _restored(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
+
+
+def _batches(entries: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Collect (doc_id, keys, places) of documents into arrays (keys, docs, places) of bounded size."""
+    held, size = [], 0
+    for doc_id, keys, places in entries:
+        for at in range(0, len(keys), WINDOWS_AT_ONCE):
+            own = keys[at:at + WINDOWS_AT_ONCE]
+            held.append((own, np.full(len(own), doc_id, dtype=np.int64), places[at:at + WINDOWS_AT_ONCE]))
+            size += len(own)
+            if size >= WINDOWS_AT_ONCE:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
 
 
 def _packed(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, settled: np.ndarray,
@@ -73,7 +91,7 @@ def _packed(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, settled: np.
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
     return pd.DataFrame([
         (int(bucket[a]) // 2, bool(bucket[a] % 2), b"" if bucket[a] % 2 else keys[a:b].tobytes(),
-         docs[a:b].tobytes(), _planes(places[a:b]))
+         _squeezed(docs[a:b]), _squeezed(places[a:b]))
         for a, b in zip(cuts, [*cuts[1:], len(bucket)])], columns=["bucket", "settled", "keys", "docs", "places"])
 
 
@@ -84,7 +102,7 @@ def _per_bucket(packed: DataFrame, choose, key_type) -> DataFrame:
         open_bucket, held = None, []
         for frame in frames:
             for bucket, settled, keys, docs, places in frame.itertuples(index=False):
-                docs, places = np.frombuffer(docs, np.int64), _unplaned(places, np.uint32)
+                docs, places = _restored(docs, np.int64), _restored(places, np.uint32)
                 if settled:
                     yield pd.DataFrame({"doc_id": docs, "place": (places >> 1).astype(np.int32)})
                     continue
@@ -106,18 +124,18 @@ def _per_bucket(packed: DataFrame, choose, key_type) -> DataFrame:
 def _anchored(docs: DataFrame, buckets: int) -> DataFrame:
     """Places of 10-word windows that equal a fixed block elsewhere."""
 
-    def probes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rolled(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for frame in frames:
-            keys, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 words = _words(text)
                 if len(words) >= WINDOW_WORDS:
-                    own = _rolling(words, BLOCK_WORDS)
-                    place = np.arange(len(own), dtype=np.uint32)
-                    keys.append(own)
-                    owners.append(np.full(len(own), doc_id, dtype=np.int64))
-                    places.append(place * 2 + (place % BLOCK_WORDS == 0))  # the last bit marks fixed blocks
-            keys, owners, places = map(np.concatenate, (keys, owners, places))
+                    keys = _rolling(words, BLOCK_WORDS)
+                    place = np.arange(len(keys), dtype=np.uint32)
+                    yield doc_id, keys, place * 2 + (place % BLOCK_WORDS == 0)  # the last bit marks fixed blocks
+
+    def probes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for keys, owners, places in _batches(rolled(frames)):
+            places = places.astype(np.uint32)
             _, first, inverse, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
             fixed = np.zeros(len(first), dtype=np.uint32)
             fixed[inverse[places & 1 == 1]] = 1
@@ -138,19 +156,18 @@ def _anchored(docs: DataFrame, buckets: int) -> DataFrame:
 def _repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
     """Starts of 20-word windows that also start earlier; ``docs`` has the places of hits as ``hits``."""
 
-    def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rolled(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for frame in frames:
-            keys, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
             for doc_id, text, hits in zip(frame["doc_id"], frame["text"], frame["hits"]):
                 if hits is None or not len(hits):
                     continue
-                own = _rolling(_words(text), WINDOW_WORDS)
+                keys = _rolling(_words(text), WINDOW_WORDS)
                 near = np.asarray(hits)[:, None] - np.arange(BLOCK_WORDS + 1)
-                place = np.unique(near[(near >= 0) & (near < len(own))])
-                keys.append(own[place])
-                owners.append(np.full(len(place), doc_id, dtype=np.int64))
-                places.append(place.astype(np.uint32) * 2)
-            keys, owners, places = map(np.concatenate, (keys, owners, places))
+                place = np.unique(near[(near >= 0) & (near < len(keys))])
+                yield int(doc_id), keys[place], place.astype(np.uint32) * 2
+
+    def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for keys, owners, places in _batches(rolled(frames)):
             later = starts_later(keys, owners, places)
             order = np.lexsort((places, owners, keys))
             first = order[np.flatnonzero(np.diff(keys[order], prepend=~keys[order][:1]))]
