@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-RAW_TABLES = ["visit_log", "hit_log", "page_stats", "report_log", "goal_catalog", "metric_units"]
+RAW_TABLES = ["visit_log", "hit_log", "page_stats", "report_log", "goal_catalog", "metric_units",
+              "metric_store"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -125,7 +125,7 @@ def test_report_stream_ignores_redelivered_files(spark, tmp_path):
     for p in paths:
         shutil.copy(p, source)
     jobs.stream_report_validation(spark, str(source), home)
-    shutil.copy(paths[0], source / "report_log-redelivered.parquet")
+    shutil.copy(paths[0], source / "report_log-9999.parquet")
     result = jobs.stream_report_validation(spark, str(source), home)
     batch = validate_responses(read_table(spark, odd, "report_log")).drop("body")
     assert_same(spark_rows(result), spark_rows(batch), "redelivered")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # An element is an id when its text is digits only (JSON integers and quoted
 # digit strings both arrive here as text).  ``\z`` rejects a trailing newline.
 ID_TEXT = r"^[0-9]+\z"
+# A list of digits and quotes only, without a second bracket.
+PLAIN_LIST = r"^\[[0-9\", ]*\]\z"
 # A decimal number written as text: optional sign, digits, optional fraction.
 DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # A number inside a report string: also accepts a bare fraction such as ".5".
@@ -27,9 +29,27 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_one_json_value(text: str | Column) -> Column:
+    """True when JSON readers take the whole text as one value, with nothing before or after it.
+
+    Wrapped in brackets the text must be an array of one element, and with a
+    further element added, of two.  Text that closes the array early cannot meet
+    both.  NULL text is false.
+    """
+    c = _col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(alone & (F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2), F.lit(False))
+
+
+def _whole_list(text: str | Column) -> Column:
+    """The text if it is one complete value, else NULL; plain id lists skip the closer look."""
+    c = _col(text)
+    return F.when(c.rlike(PLAIN_LIST) | is_one_json_value(c), c)
+
+
 def parse_id_list(text: str | Column) -> Column:
     """JSON array text -> ``array<bigint>``; invalid elements become NULL, bad text gives NULL."""
-    elements = F.from_json(_col(text), "array<string>")
+    elements = F.from_json(_whole_list(text), "array<string>")
     return F.transform(elements, lambda e: F.when(e.rlike(ID_TEXT), e.try_cast("bigint")))
 
 
@@ -38,7 +58,9 @@ def id_list_length(text: str | Column) -> Column:
 
     Same count as ``size(parse_id_list(text))`` without building the array.
     """
-    return F.json_array_length(_col(text))
+    c = _col(text)
+    other = F.from_json(_whole_list(c), "array<string>")
+    return F.when(c.rlike(PLAIN_LIST), F.json_array_length(c)).when(other.isNotNull(), F.size(other))
 
 
 def is_bounce(hits_count: str | Column) -> Column:

@@ -74,6 +74,26 @@ def compare_site_metrics(site: DataFrame, base: str = "v1", cand: str = "v2",
     return compare_versions(site, [], numeric_columns(site), base, cand, threshold)
 
 
+def compare_stored_metrics(stored: DataFrame, base: str = "v1", cand: str = "v2",
+                           threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Changes of every numeric metric of stored runs that have both versions.
+
+    ``stored`` has one row per run and version; copies of a row count once.
+    Columns beyond the usual metrics are compared too, text columns are not.
+    """
+    metrics = [f.name for f in stored.schema.fields
+               if isinstance(f.dataType, T.NumericType) and f.name != "run_id"]
+    of = lambda version, name: F.max(F.when(F.col("version") == version, F.col(name).cast("double")))
+    runs = stored.where(F.col("version").isin(base, cand)).groupBy("run_id").agg(
+        F.count_distinct("version").alias("_versions"),
+        F.array(*[F.struct(F.lit(m).alias("metric"), of(base, m).alias("v1_value"), of(cand, m).alias("v2_value"))
+                  for m in metrics]).alias("_metrics"))
+    rows = runs.where("_versions = 2").select("run_id", F.inline("_metrics"))
+    change = metric_change_pct(F.col("v1_value"), F.col("v2_value"))
+    return (rows.withColumn("change_percent", change)
+            .withColumn("is_significant", is_significant(F.col("change_percent"), threshold)))
+
+
 def significant_only(cmp: DataFrame) -> DataFrame:
     """Rows flagged significant, without the flag."""
     return cmp.where("is_significant").drop("is_significant")

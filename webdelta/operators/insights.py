@@ -91,11 +91,15 @@ def goal_insights(goal_report: DataFrame) -> DataFrame:
     a, b, chg = F.col("m.version_a"), F.col("m.version_b"), F.col("m.relative_change")
     direction = _direction(m, a, b, LOWER_IS_BETTER)
     name = F.coalesce(F.trim(F.col("goal_name")), F.concat(F.lit("goal "), F.col("goal_id").cast("string")))
-    insight = F.format_string(
+    moved = F.format_string(
         "For %s, %s %s from %.2f to %.2f (%s): a %s.",
         name, metric_label(m), F.when(b > a, F.lit("rose")).otherwise(F.lit("fell")), a, b,
         F.when(chg.isNull(), F.lit("change unknown")).otherwise(F.format_string("%+.1f%%", chg)),
         direction)
+    insight = (F.when(a.isNull() | b.isNull(), F.format_string(
+                   "For %s, %s is missing in one version and cannot be compared.", name, metric_label(m)))
+               .when(a == b, F.format_string("For %s, %s stayed at %.2f.", name, metric_label(m), a))
+               .otherwise(moved))
     fix = F.when(direction == "regression", _lookup(FIX_BY_METRIC, m))
     return items.select("goal_id", "goal_name", m.alias("metric"), a.alias("version_a"),
                         b.alias("version_b"), chg.alias("relative_change"),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webdelta.functions.change import abs_change_pct, change_sign, severity
-from webdelta.functions.parsing import LOOSE_DECIMAL_TEXT
+from webdelta.functions.parsing import LOOSE_DECIMAL_TEXT, is_one_json_value
 from webdelta.functions.text import format_value, metric_label
 
+DUPLICATE_NAMES_CONF = "spark.sql.variant.allowDuplicateKeys"
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 NUMERIC_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
@@ -140,31 +141,21 @@ def goals_payload(goal_cmp: DataFrame, coverage: DataFrame, base: str = "v1",
     return agg.select(F.to_json(payload, JSON_OPTIONS).alias("payload"))
 
 
-def is_single_json(text: Column) -> Column:
-    """True when the whole text, apart from surrounding white space, is one JSON value.
+def parsed_body(spark: SparkSession) -> Column:
+    """The body as a VARIANT value, NULL unless its whole text is one JSON value by the standard's rules.
 
-    The text is wrapped as ``[text,0]``: it is one value exactly when that is
-    an array of two elements, which the JVM-side JSON scanner checks.
-    Trailing text, a second value, fences, prose, truncation and empty text
-    all fail.
+    Members that repeat a name are allowed, for which the session setting is
+    turned on; the last one counts.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
-    return F.coalesce(text.isNotNull() & (F.json_array_length(wrapped) == 2), F.lit(False))
+    spark.conf.set(DUPLICATE_NAMES_CONF, "true")
+    return F.when(is_one_json_value("body"), F.try_parse_json("body"))
 
 
 def validate_responses(reports: DataFrame) -> DataFrame:
-    """Validity, presence of an ``analysis`` array and its length for each saved response.
-
-    Member types come from the parsed VARIANT value.  A body that is valid
-    JSON but does not convert to VARIANT (duplicate member names) falls back
-    to the text path of the member.
-    """
-    valid = is_single_json(F.col("body"))
-    parsed = F.try_parse_json("body")
-    arr_n = F.array_size(F.try_variant_get(parsed, "$.analysis", "array<variant>"))
-    member = F.get_json_object("body", "$.analysis")
-    text_n = F.when(member.startswith("["), F.json_array_length(member))
-    n = F.when(parsed.isNotNull(), arr_n).otherwise(text_n)
+    """Validity, presence of an ``analysis`` array and its length for each saved response."""
+    parsed = parsed_body(reports.sparkSession)
+    n = F.array_size(F.try_variant_get(parsed, "$.analysis", "array<variant>"))
+    valid = parsed.isNotNull()
     return reports.select(
         "report_id", "kind", valid.alias("is_valid"),
         F.when(valid, n.isNotNull()).alias("has_analysis"),
@@ -197,7 +188,7 @@ def report_items(checked: DataFrame, kind: str = "metrics") -> DataFrame:
     Numbers may be JSON numbers or decimal strings; anything else is NULL.
     """
     scoped = checked.where(F.col("is_valid") & F.col("has_analysis") & (F.col("kind") == kind))
-    arr = F.try_variant_get(F.try_parse_json("body"), "$.analysis", "array<variant>")
+    arr = F.try_variant_get(parsed_body(checked.sparkSession), "$.analysis", "array<variant>")
     items = scoped.select("report_id", F.posexplode(arr).alias("pos", "e"))
     e = F.col("e")
     objects = items.where(F.schema_of_variant(e).startswith("OBJECT"))

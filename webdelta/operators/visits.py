@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webdelta.functions.parsing import (
@@ -21,6 +21,12 @@ def visit_depth(visits: DataFrame) -> DataFrame:
         "version", "visit_id", n.alias("hits_count"), is_bounce(n).alias("is_bounce"))
 
 
+def has_unparsed_list() -> Column:
+    """True for raw visits with an id list text that does not parse."""
+    bad = [F.col(c).isNotNull() & parse_id_list(c).isNull() for c in ("watch_ids", "goal_ids")]
+    return bad[0] | bad[1]
+
+
 def clean_visits(visits: DataFrame) -> DataFrame:
     """Typed visits: parsed id lists and duration, entry/exit pages labelled, a list check.
 

@@ -14,7 +14,7 @@ from webdelta.plans.site_jobs import write_full_metrics
 from webdelta.session import join_path, output_dir
 from webdelta.sources.schemas import PAGE_MEASURES
 from webdelta.sources.sinks import write_and_read
-from webdelta.sources.tables import read_metric_table, read_table, require_columns
+from webdelta.sources.tables import read_metric_table, read_table, require_columns, table_path
 
 GOAL_STAT_REQUIRED = ["goal_id", "avg_steps", "avg_duration_sec", "version"]
 GOAL_STATS_SCHEMA = T.StructType([
@@ -117,3 +117,17 @@ def rate_change_significance_job(spark: SparkSession, data_dir: str) -> DataFram
     rates = {"new_user_rate": "new_users", "bounce_rate": "visits_depth_1",
              "deep_visits_rate": "visits_depth_2plus"}
     return compare.rate_tests(totals, rates, s.base, s.cand)
+
+
+STORED_METRICS_CONF = "spark.webdelta.storedMetrics"
+
+
+def compare_stored_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes between versions in a table of metrics that earlier runs stored.
+
+    ``spark.webdelta.storedMetrics`` names the table (default ``metric_store``).
+    No raw export is read, and a missing table is an error.
+    """
+    s = settings_for(spark)
+    stored = read_metric_table(spark, table_path(data_dir, spark.conf.get(STORED_METRICS_CONF, "metric_store")))
+    return compare.compare_stored_metrics(stored, s.base, s.cand, s.threshold)

@@ -9,8 +9,8 @@ from webdelta.operators import profile, visits as vis
 from webdelta.session import join_path, output_dir
 from webdelta.sources.merge import merge_latest, read_merged
 from webdelta.sources.schemas import VISIT_LOG
-from webdelta.sources.sinks import write_and_read, write_json_lines
-from webdelta.sources.tables import read_table
+from webdelta.sources.sinks import write_and_read, write_json_lines, write_table
+from webdelta.sources.tables import read_table, table_path
 
 # Columns a page-level dashboard needs: page and version keys, sessions and
 # dwell time.  Dwell time is not exported yet, so profiles report it missing.
@@ -18,11 +18,12 @@ PAGE_PROFILE_REQUIRED = ["page_id", "version", "sessions", "dwell_time"]
 
 
 def ingest_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean visits per version; rows whose id lists do not parse also go to quarantine."""
+    """Clean visits per version; rows whose id lists do not parse also go to quarantine, as exported."""
     out = output_dir(spark)
-    clean = vis.clean_visits(read_table(spark, data_dir, "visit_log"))
+    raw = read_table(spark, data_dir, "visit_log")
+    clean = vis.clean_visits(raw)
     written = write_and_read(spark, clean, join_path(out, "visits"), partition_by=["version"])
-    write_and_read(spark, written.where(~F.col("lists_ok")), join_path(out, "visits_quarantine"))
+    write_table(raw.where(vis.has_unparsed_list()), join_path(out, "visits_quarantine"))
     return written
 
 
@@ -58,4 +59,5 @@ def export_table_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_metric_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, columns, types and versions of the page statistics, and missing required columns."""
-    return profile.profile_table(read_table(spark, data_dir, "page_stats"), PAGE_PROFILE_REQUIRED)
+    stored = spark.read.parquet(table_path(data_dir, "page_stats"))  # the file's own columns, not the declared ones
+    return profile.profile_table(stored, PAGE_PROFILE_REQUIRED)

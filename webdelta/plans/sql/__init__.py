@@ -3,7 +3,7 @@
 Each ``<query>.sql`` file in this folder computes the same result as the job
 of that name, over the raw tables registered as views named ``visit_log``,
 ``hit_log``, ``page_stats``, ``report_log``, ``goal_catalog`` and
-``metric_units``.  The tests run both and compare.
+``metric_units``, or over the stored table ``metric_store``.  The tests run both and compare.
 """
 
 from __future__ import annotations

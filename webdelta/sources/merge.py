@@ -1,28 +1,28 @@
 """Keyed latest-state merge into a Parquet table, without a table format.
 
 The target is partitioned by its partition columns and a hash bucket of the
-key, so a merge rewrites only the partitions its updates touch:
+key, so a merge reads and rewrites only the partitions its updates touch:
 
-1. reduce the updates to the latest row per key;
-2. read the touched partitions of the target (partition pruning);
-3. keep the latest row per key over both, and write it to a staging folder
-   under the checkpoint dir (the lineage and the read of the target end here);
+1. list the touched partitions, at most one per bucket and partition value;
+2. read them from the target (partition pruning) and keep the latest row per
+   key over them and the updates;
+3. write the result to a staging folder beside the table;
 4. overwrite exactly those partitions of the target from staging
-   (dynamic partition overwrite) and remove the staging folder.
+   (dynamic partition overwrite) and only then remove the staging folder.
 
-The result depends only on the set of rows ever merged, so merging a load
-twice, or loads in any order, gives the same table; a merge interrupted at
-any step can simply be run again.
+If step 4 fails half-way, the staging folder still holds every row of the
+touched partitions, and the next merge begins by moving it in.  The result
+depends only on the set of rows ever merged, so merging a load twice, or loads
+in any order, gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webdelta.operators.visits import latest_state
-from webdelta.session import scratch_path
 from webdelta.sources.tables import delete_own_path, path_exists
 
 BUCKET_COL = "_bucket"
@@ -49,28 +49,52 @@ def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(full).parquet(path).select(*schema.names)
 
 
+def staging_path(path: str) -> str:
+    """Folder beside the table that holds a merge until it is complete."""
+    return path.rstrip("/") + "-merging"
+
+
+def _in_partitions(rows: list[Row], partition_cols: list[str]) -> Column:
+    """Filter on partition columns for the given partitions, one term per value of ``partition_cols``."""
+    buckets: dict[tuple, list[int]] = {}
+    for row in rows:
+        buckets.setdefault(tuple(row[c] for c in partition_cols), []).append(row[BUCKET_COL])
+    wanted = F.lit(False)
+    for values, own in buckets.items():
+        term = F.col(BUCKET_COL).isin(own)
+        for column, value in zip(partition_cols, values):
+            term = term & F.col(column).eqNullSafe(F.lit(value))
+        wanted = wanted | term
+    return wanted
+
+
+def _move_in(spark: SparkSession, path: str, schema: T.StructType, parts: list[str]) -> None:
+    """Replace the partitions of the table that the staging folder holds."""
+    staged = spark.read.schema(schema).parquet(staging_path(path))
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
+
+
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
                  order_col: str, partition_cols: list[str] = (),
                  buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``updates`` into the table at ``path``: per key, the greatest ``order_col`` wins."""
-    parts = list(partition_cols) + [BUCKET_COL]
+    """Merge ``updates`` into the table at ``path``: per key, the greatest ``order_col`` wins.
+
+    ``buckets`` must stay the same for the life of the table.
+    """
+    partition_cols = list(partition_cols)
+    parts = partition_cols + [BUCKET_COL]
     hash_keys = [k for k in keys if k not in partition_cols] or list(keys)
-    latest = with_bucket(latest_state(updates, keys, order_col), hash_keys, buckets)
-    columns = updates.columns + [BUCKET_COL]
-    if not path_exists(spark, path):
-        (rebalanced(latest.select(*columns), parts)
-         .write.mode("overwrite").partitionBy(*parts).parquet(path))
-        return
-    touched = latest.select(*parts).distinct()
-    current = read_merged(spark, path, updates.schema)
-    current = with_bucket(current, hash_keys, buckets).join(touched, parts, "left_semi")
-    merged = latest_state(current.drop(BUCKET_COL).unionByName(latest.drop(BUCKET_COL)),
-                          keys, order_col)
-    staging = scratch_path(spark, "merge-staging")
-    rebalanced(with_bucket(merged, hash_keys, buckets).select(*columns), parts).write.parquet(staging)
-    try:
-        staged = spark.read.schema(latest.select(*columns).schema).parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(path))
-    finally:
-        delete_own_path(spark, staging)
+    fresh = with_bucket(updates, hash_keys, buckets)
+    staging = staging_path(path)
+    if path_exists(spark, staging + "/_SUCCESS"):
+        _move_in(spark, path, fresh.schema, parts)
+    rows = fresh
+    if path_exists(spark, path):
+        touched = fresh.select(*parts).distinct().collect()
+        stored = spark.read.schema(fresh.schema).parquet(path).where(_in_partitions(touched, partition_cols))
+        rows = stored.select(*fresh.columns).unionByName(fresh)
+    merged = latest_state(rows, keys, order_col)
+    rebalanced(merged.select(*fresh.columns), parts).write.mode("overwrite").parquet(staging)
+    _move_in(spark, path, fresh.schema, parts)
+    delete_own_path(spark, staging)

@@ -55,9 +55,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a raw table as a stream of export files.
 
-    New files named ``<table>*.parquet`` arriving in ``data_dir`` (a single
-    ``<table>.parquet`` file, or parts such as ``<table>-0001.parquet``) are
-    picked up in order of arrival.  The schema is declared, never inferred.
+    ``<table>.parquet`` and numbered parts such as ``<table>-0001.parquet`` are
+    read, each a single file or a folder of files; other names that begin
+    alike are not.  New files are picked up in order of arrival.  The schema is declared, never inferred.
     Each micro-batch takes at most ``max_files_per_trigger`` files (default
     from ``spark.webdelta.streamMaxFilesPerTrigger``, else 1000), so a large
     backlog is worked off in bounded batches.
@@ -65,9 +65,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     limit = max_files_per_trigger or int(
         spark.conf.get(MAX_FILES_PER_TRIGGER_CONF, str(DEFAULT_MAX_FILES_PER_TRIGGER)))
     return (spark.readStream.schema(RAW_TABLES[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", str(limit))
-            .parquet(data_dir))
+            .parquet(join_path(data_dir, name + "{,-[0-9]*}.parquet")))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
