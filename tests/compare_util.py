@@ -10,7 +10,7 @@ import os
 import duckdb
 
 RAW_TABLES = ["visit_log", "hit_log", "page_stats", "report_log", "goal_catalog", "metric_units",
-              "metric_store"]
+              "metric_store", "visits_v3", "hits_v3", "visits_v4", "hits_v4"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -55,20 +55,25 @@ def test_approx_distinct_large_groups(spark):
         assert abs(e - true) <= 0.05 * true
 
 
-@pytest.mark.parametrize("k", [None, 3])
-def test_approx_top_pages(tables, k):
+@pytest.mark.parametrize("support,error", [(0.01, 0.005), (0.2, 0.1)])
+def test_approx_top_pages(tables, support, error):
     _, hits = tables
+    check_top_pages(hits, support, error)
+
+
+def test_approx_top_pages_with_more_urls_than_tracked(spark):
+    rare = spark.range(0, 60_000).select(F.concat(F.lit("/rare/"), "id").alias("url"))
+    common = spark.range(0, 3_000).select(F.concat(F.lit("/common/"), F.col("id") % 3).alias("url"))
+    hits = rare.union(common).select(F.lit("v1").alias("version"), "url", F.lit(1).alias("page_view_id"))
+    check_top_pages(hits.repartition(7), 0.01, 0.005)
+    assert approx.approx_top_pages(hits).count() == 3
+
+
+def check_top_pages(hits, support, error):
     pv = hits.where(F.col("page_view_id").isNotNull())
     n = {r.version: r.n for r in pv.groupBy("version").agg(F.count(F.lit(1)).alias("n")).collect()}
     true = {(r.version, r.url): r.c for r in pv.groupBy("version", "url").agg(F.count(F.lit(1)).alias("c")).collect()}
-    if k is None:
-        est = {(r.version, r.url): r.views_estimate for r in approx.approx_top_pages(hits).collect()}
-        support, error = 0.01, 0.005
-    else:
-        # A tiny summary with a wide error bound exercises the pruning path.
-        support, error = 0.2, 0.5
-        est = {(r.version, r.url): r.views_estimate
-               for r in approx.approx_top_pages(hits, support, error, k=k).collect()}
+    est = {(r.version, r.url): r.views_estimate for r in approx.approx_top_pages(hits, support, error).collect()}
     for (version, url), c in true.items():
         if c >= support * n[version]:
             assert (version, url) in est

@@ -85,3 +85,15 @@ def test_metric_label(spark):
     df = spark.createDataFrame([("visits_depth_2plus",), ("bounce_rate",)], "m string")
     assert [r.l for r in df.select(metric_label(F.col("m")).alias("l")).collect()] == [
         "Visits Depth 2plus", "Bounce Rate"]
+
+
+def test_normal_tail_agrees_with_the_error_function(spark):
+    import math
+
+    from webdelta.functions.stats import normal_two_sided_p
+    rows = spark.createDataFrame([(z / 10,) for z in range(-90, 91)] + [(0.0,), (None,)], "z double")
+    for z, p in rows.select("z", normal_two_sided_p(rows.z)).collect():
+        if z is None:
+            assert p is None
+        else:
+            assert math.isclose(p, math.erfc(abs(z) / math.sqrt(2)), rel_tol=1e-10), z

@@ -1,30 +1,28 @@
-"""Statistical helpers that Spark SQL lacks as built-in functions.
+"""Statistical helpers that Spark SQL lacks as built-in functions."""
 
-This module keeps real (non-string) type hints so Spark can read the pandas
-UDF signature.
-"""
+from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
-
-@pandas_udf(DoubleType())
-def _erfc(x: pd.Series) -> pd.Series:
-    return x.map(lambda v: math.erfc(v) if pd.notna(v) else float("nan")).astype("float64")
+TERMS = 60
 
 
 def normal_two_sided_p(z: Column) -> Column:
     """Two-sided standard normal tail probability of ``z``: ``erfc(|z| / sqrt(2))``.
 
-    Arrow-batched; used on one value per compared rate.  NULL ``z`` gives NULL.
+    Near zero the power series of the error function is summed, farther out its
+    continued fraction; both from the last term back, as plain column
+    expressions.  The relative error is below 1e-10.  NULL ``z`` gives NULL.
     """
-    p = _erfc(F.abs(z) / F.lit(math.sqrt(2.0)))
-    return F.when(z.isNotNull(), p)
+    x = F.abs(z) / F.lit(math.sqrt(2.0))
+    terms = F.sequence(F.lit(TERMS), F.lit(1), F.lit(-1))
+    series = F.aggregate(terms, F.lit(1.0), lambda done, n: 1 + done * 2 * x * x / (2 * n + 1))
+    fraction = F.aggregate(terms, x, lambda done, n: x + n / 2 / done)
+    bell = F.exp(-x * x) / F.lit(math.sqrt(math.pi))
+    return F.when(x < 2, 1 - 2 * x * bell * series).otherwise(bell / fraction)
 
 
 def two_proportion_z(x1: Column, n1: Column, x2: Column, n2: Column) -> Column:

@@ -5,15 +5,14 @@
   hundred values the sketch keeps exact coupons and the count is exact.
 * Quantiles use ``percentile_approx`` with accuracy 10,000: rank error
   at most n/10,000.
-* Heavy hitters use per-task Misra-Gries summaries: each task forwards at
-  most ``k`` counters per version, whatever the number of distinct URLs.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), whose
+  size does not depend on the number of distinct URLs.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,56 +52,17 @@ def duration_quantiles(visits: DataFrame, qs: tuple = DEFAULT_QUANTILES) -> Data
     return agg.select("version", F.inline(rows))
 
 
-def _summaries(k: int):
-    """Per-task Misra-Gries summaries over (version, url) page-view rows.
-
-    Exact counts of the task's rows are reduced to at most ``k`` counters per
-    version by subtracting the (k+1)-th largest count, which undercounts any
-    URL by at most ``rows / (k + 1)``.  A row with ``url`` NULL and
-    ``is_total`` true carries the task's row count per version.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
-        for pdf in batches:
-            if len(pdf):
-                parts.append(pdf.groupby(["version", "url"], dropna=False).size())
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=[0, 1], dropna=False).sum()
-        out = []
-        for version, per_url in counts.groupby(level=0, dropna=False):
-            per_url = per_url.droplevel(0)
-            total = int(per_url.sum())
-            if len(per_url) > k:
-                cut = per_url.nlargest(k + 1).iloc[-1]
-                per_url = per_url[per_url > cut] - cut
-            frame = pd.DataFrame({"version": version, "url": per_url.index.astype(object),
-                                  "n": per_url.to_numpy(dtype="int64"), "is_total": False})
-            frame["url"] = frame["url"].where(frame["url"].notna(), None)
-            out.append(frame)
-            out.append(pd.DataFrame({"version": [version], "url": [None], "n": [total],
-                                     "is_total": [True]}))
-        yield pd.concat(out, ignore_index=True)
-
-    return summarise
-
-
-def approx_top_pages(hits: DataFrame, support: float = 0.01, error: float = 0.005,
-                     k: int | None = None) -> DataFrame:
+def approx_top_pages(hits: DataFrame, support: float = 0.01, error: float = 0.005) -> DataFrame:
     """URLs holding at least ``support`` of a version's page views, in one pass.
 
-    Per task, a Misra-Gries summary of ``k`` counters (default ``2 / error``)
-    bounds the undercount by ``N / (k + 1) <= error * N / 2``; the summed
-    summaries keep every URL with true share >= ``support`` when the
-    cut-off is ``support - error / 2``, and none below ``support - error``.
+    A frequent-items sketch per version tracks ``10 / error`` URLs, whatever
+    their number, which keeps each estimate within half of ``error`` of the
+    version's page views.  So a cut-off at ``support - error / 2`` keeps every
+    URL at ``support`` or above and none below ``support - error``.
     """
-    k = k or int(round(2.0 / error))
-    rows = hits.where(F.col("page_view_id").isNotNull()).select("version", "url")
-    summary = rows.mapInPandas(_summaries(k),
-                               "version string, url string, n long, is_total boolean")
-    merged = (summary.groupBy("version", "url", "is_total").agg(F.sum("n").alias("n")))
-    totals = merged.where("is_total").select("version", F.col("n").alias("_total"))
-    cutoff = support - error / 2.0
-    return (merged.where(~F.col("is_total")).join(totals, "version")
-            .where(F.col("n") >= F.col("_total") * F.lit(cutoff))
-            .select("version", "url", F.col("n").alias("views_estimate")))
+    most, tracked = math.ceil(1 / (support - error)), math.ceil(10 / error)
+    top = (hits.where(F.col("page_view_id").isNotNull()).groupBy("version")
+           .agg(F.count(F.lit(1)).alias("_total"), F.expr(f"approx_top_k(url, {most}, {tracked})").alias("_top")))
+    return (top.select("version", "_total", F.inline("_top").alias("url", "views_estimate"))
+            .where(F.col("views_estimate") >= F.col("_total") * F.lit(support - error / 2))
+            .select("version", "url", "views_estimate"))

@@ -202,14 +202,14 @@ def report_items(checked: DataFrame, kind: str = "metrics") -> DataFrame:
         _variant_string(e, "solution").alias("solution"))
 
 
-def grade_items(items: DataFrame) -> DataFrame:
-    """Dashboard grade of each report item, recomputed from its values."""
+def grade_items(items: DataFrame, *carried: str) -> DataFrame:
+    """Dashboard grade of each report item, recomputed from its values; ``carried`` columns come along."""
     a, b = F.col("version_a"), F.col("version_b")
     size = abs_change_pct(a, b)
     return items.select(
         "report_id", "item_no", "metric", metric_label(F.col("metric")).alias("label"),
         "version_a", "version_b", size.alias("abs_change"), change_sign(a, b).alias("sign"),
-        severity(size).alias("severity"))
+        severity(size).alias("severity"), *carried)
 
 
 def summary_table(graded: DataFrame, units: DataFrame | None = None) -> DataFrame:

@@ -111,5 +111,5 @@ def latest_state(rows: DataFrame, keys: list[str], order_col: str) -> DataFrame:
 
 
 def dedupe_hits(hits: DataFrame) -> DataFrame:
-    """One row per (version, watch_id); repeated deliveries of a hit are copies."""
-    return hits.dropDuplicates(["version", "watch_id"]).select(*hits.columns)
+    """Each hit once; repeated deliveries are equal in all columns, so plain hash aggregation removes them."""
+    return hits.distinct()

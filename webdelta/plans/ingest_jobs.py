@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from webdelta.operators import profile, visits as vis
 from webdelta.session import join_path, output_dir
+from webdelta.plans.settings import settings_for
+from webdelta.sources.exports import read_exports
 from webdelta.sources.merge import merge_latest, read_merged
 from webdelta.sources.schemas import VISIT_LOG
 from webdelta.sources.sinks import write_and_read, write_json_lines, write_table
@@ -34,6 +36,22 @@ def ingest_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           partition_by=["version"])
 
 
+def import_version_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add exports kept one file per version to the common visits and hits tables.
+
+    Only the partitions of the imported versions are replaced.
+    """
+    versions = list(settings_for(spark).import_versions)
+    visits = vis.clean_visits(read_exports(spark, data_dir, "visit_log", versions))
+    hits = vis.clean_hits(read_exports(spark, data_dir, "hit_log", versions))
+    for df, name in ((hits, "hits"), (visits, "visits")):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version")
+         .parquet(join_path(output_dir(spark), name)))
+    table = spark.read.schema(visits.schema).parquet(join_path(output_dir(spark), "visits"))
+    return (table.where(F.col("version").isin(versions)).select(*visits.columns)
+            .drop("client_id", "loaded_at"))  # not exported per version
+
+
 def upsert_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the visit export into the latest-state visits table and return the table."""
     path = join_path(output_dir(spark), "visits_latest")

@@ -80,10 +80,7 @@ def grade_metrics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_summary_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display rows of every saved metric report item: label, values with unit, signed change, grade."""
-    items = _report_items(spark, data_dir)
-    graded = reports.grade_items(items).join(
-        items.select("report_id", "item_no", "unit"), ["report_id", "item_no"])
-    return reports.summary_table(graded)
+    return reports.summary_table(reports.grade_items(_report_items(spark, data_dir), "unit"))
 
 
 def report_severity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

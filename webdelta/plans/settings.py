@@ -9,6 +9,8 @@ spark.webdelta.threshold       significance threshold, percent     20
 spark.webdelta.topN            URLs kept per version               200
 spark.webdelta.topPages        pages listed per version            10
 spark.webdelta.sitePattern     regex matching site URLs at start   the shop's own host
+spark.webdelta.importVersions  versions with exports of their own  v3,v4
+spark.webdelta.historyVersions versions of trend lines, in order   v1,v2,v3,v4
 spark.webdelta.streamMax...    files per streaming micro-batch     1000
                                (``streamMaxFilesPerTrigger``)
 =============================  ==================================  ==========
@@ -34,6 +36,8 @@ class JobSettings:
     top_pages: int = 10
     top_pages_count_k: int = 3
     site_pattern: str = SHOP_SITE_PATTERN
+    import_versions: tuple[str, ...] = ("v3", "v4")
+    history_versions: tuple[str, ...] = ("v1", "v2", "v3", "v4")
 
 
 def settings_for(spark: SparkSession) -> JobSettings:
@@ -46,4 +50,6 @@ def settings_for(spark: SparkSession) -> JobSettings:
         top_n=int(get("spark.webdelta.topN", "200")),
         top_pages=int(get("spark.webdelta.topPages", "10")),
         site_pattern=get("spark.webdelta.sitePattern", SHOP_SITE_PATTERN),
+        import_versions=tuple(get("spark.webdelta.importVersions", "v3,v4").split(",")),
+        history_versions=tuple(get("spark.webdelta.historyVersions", "v1,v2,v3,v4").split(",")),
     )
