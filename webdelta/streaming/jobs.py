@@ -30,14 +30,10 @@ def stream_home(spark: SparkSession, name: str, source_dir: str) -> str:
     return join_path(output_dir(spark), "streams", f"{name}-{tag}")
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, handler, output_mode: str = "append",
-                        name: str | None = None) -> None:
+def run_until_caught_up(stream: DataFrame, checkpoint: str, handler) -> None:
     """Process everything available now through ``handler(batch_df, batch_id)``, then stop."""
-    writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    if name:
-        writer = writer.queryName(name)
-    writer.start().awaitTermination()
+    (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def staged_batch(spark: SparkSession, batch: DataFrame, folder_root: str, batch_id: int):
@@ -98,68 +94,32 @@ def stream_visit_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- running aggregates
 
-def _keyed_counts(spark: SparkSession, stream: DataFrame, keys: list[str], aggs: list[Column],
-                  home: str, name: str) -> DataFrame:
-    """Running aggregates per key kept in the state store, merged into a table each batch.
+def running_sums(spark: SparkSession, stream: DataFrame, keys: list[str], sums: dict[str, Column],
+                 home: str, name: str) -> DataFrame:
+    """Sums per key over everything the stream has delivered, without streaming state.
 
-    Update mode emits only the keys a batch changed; the merge keeps the value
-    from the latest batch per key.
+    Each micro-batch writes its own sums to its own partition, which a replay
+    overwrites; reading adds the partitions up.
     """
-    table = join_path(home, name)
-    counted = stream.groupBy(*keys).agg(*aggs)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.select("*", F.lit(batch_id).cast("long").alias("_batch"))
-        rows, folder = staged_batch(spark, stamped, join_path(home, f"staging-{name}"), batch_id)
-        merge_latest(spark, rows, table, keys=keys, order_col="_batch",
-                     partition_cols=["version"] if "version" in keys else [])
-        delete_own_path(spark, folder)
-
-    run_until_caught_up(counted, join_path(home, f"checkpoint-{name}"), merge, "update")
-    schema = T.StructType(list(counted.schema.fields) + [T.StructField("_batch", T.LongType())])
-    if not path_exists(spark, table):
-        return empty_frame(spark, counted.schema)
-    return read_merged(spark, table, schema).drop("_batch")
-
-
-def _distinct_counts(spark: SparkSession, stream: DataFrame, keys: list[str],
-                     distinct_cols: list[str], out: str, home: str, name: str) -> DataFrame:
-    """Distinct ``distinct_cols`` per key, counted once across all micro-batches.
-
-    Each (key, value) pair is a group of a streaming aggregation that keeps the
-    micro-batch time it was first and last seen.  Update mode emits only
-    pairs the current batch touched, so a pair is new exactly when both times
-    are equal; per-batch counts of new pairs add up, are written per batch and
-    summed on read.  Unlike a streaming de-duplication, the aggregation is
-    partial before its shuffle, so many copies of one pair collapse per task.
-    """
-    table = join_path(home, name)
-    seen = (stream.select(*keys, *distinct_cols, F.current_timestamp().alias("_ts"))
-            .groupBy(*keys, *distinct_cols)
-            .agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last")))
+    table = join_path(home, f"{name}-sums")
+    sum_batch = lambda rows: rows.groupBy(*keys).agg(*[total.alias(out) for out, total in sums.items()])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # One row per key the batch touched (hours or goals of a version), a
-        # small set: written as one file rather than one per state partition.
-        new = batch.where(F.col("_first") == F.col("_last"))
-        counts = new.groupBy(*keys).agg(F.count(F.lit(1)).alias(out)).coalesce(1)
-        _write_batch_partition(counts, table, batch_id)
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")  # streams turn it off; few, sizeable files need it
+        _write_batch_partition(sum_batch(batch), table, batch_id)
 
-    run_until_caught_up(seen, join_path(home, f"checkpoint-{name}"), write, "update")
-    key_fields = [f for f in stream.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [T.StructField(out, T.LongType())])
-    return (_read_batches(spark, table, schema).groupBy(*keys)
-            .agg(F.sum(out).cast("long").alias(out)))
+    run_until_caught_up(stream, join_path(home, f"{name}-progress"), write)
+    return (_read_batches(spark, table, sum_batch(stream).schema).groupBy(*keys)
+            .agg(*[F.sum(out).alias(out) for out in sums]))
 
 
 def stream_visit_totals(spark: SparkSession, source_dir: str, home: str) -> DataFrame:
     """Per-version visit totals maintained from the visit stream."""
-    visits = read_stream(spark, source_dir, "visit_log")
-    aggs = [F.count(F.lit(1)).alias("total_visits"),
-            F.coalesce(F.sum("is_new_user"), F.lit(0)).cast("long").alias("new_users"),
-            F.count_if(id_list_length("watch_ids") == 1).alias("visits_depth_1"),
-            F.coalesce(F.sum(parse_duration("duration_sec")), F.lit(0.0)).alias("duration_total")]
-    totals = _keyed_counts(spark, visits, ["version"], aggs, home, "visit_totals")
+    totals = running_sums(spark, read_stream(spark, source_dir, "visit_log"), ["version"], {
+        "total_visits": F.count(F.lit(1)),
+        "new_users": F.coalesce(F.sum("is_new_user"), F.lit(0)).cast("long"),
+        "visits_depth_1": F.count_if(id_list_length("watch_ids") == 1),
+        "duration_total": F.coalesce(F.sum(parse_duration("duration_sec")), F.lit(0.0))}, home, "visit_totals")
     return totals.select("version", "total_visits", "new_users", "visits_depth_1",
                          (F.col("total_visits") - F.col("visits_depth_1")).alias("visits_depth_2plus"),
                          "duration_total")
@@ -172,10 +132,8 @@ def stream_visit_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_url_hit_counts(spark: SparkSession, source_dir: str, home: str) -> DataFrame:
     """Running hit and page-view counts per URL and version."""
-    hits = read_stream(spark, source_dir, "hit_log")
-    aggs = [F.count(F.lit(1)).alias("hits"), F.count("page_view_id").alias("page_views")]
-    return _keyed_counts(spark, hits, ["version", "url"], aggs, home, "url_hit_counts") \
-        .select("version", "url", "hits", "page_views")
+    return running_sums(spark, read_stream(spark, source_dir, "hit_log"), ["version", "url"], {
+        "hits": F.count(F.lit(1)), "page_views": F.count("page_view_id")}, home, "url_hit_counts")
 
 
 def stream_url_hit_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,21 +142,13 @@ def stream_url_hit_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_hits(spark: SparkSession, source_dir: str, home: str) -> DataFrame:
-    """Hits and distinct users per hour of hit time; late rows count in their own hour.
-
-    No watermark is set, because rows may arrive days late and must still
-    count; the de-duplication state therefore holds every (hour, client) seen.
-    """
+    """Hits and distinct users per hour of hit time; late rows count in their own hour."""
     hits = (read_stream(spark, source_dir, "hit_log").where(F.col("hit_ts").isNotNull())
             .withColumn("hour_start", hour_start(F.col("hit_ts"))))
-    counts = _keyed_counts(spark, hits, ["version", "hour_start"],
-                           [F.count(F.lit(1)).alias("hits")], home, "hourly_hits")
-    users = _distinct_counts(spark, hits.where(F.col("client_id").isNotNull()),
-                             ["version", "hour_start"], ["client_id"], "users", home,
-                             "hourly_users")
-    return (counts.join(users, ["version", "hour_start"], "left")
-            .select("version", "hour_start", "hits",
-                    F.coalesce("users", F.lit(0)).cast("long").alias("users")))
+    per_client = running_sums(spark, hits, ["version", "hour_start", "client_id"],
+                              {"hits": F.count(F.lit(1))}, home, "hourly_hits")
+    return per_client.groupBy("version", "hour_start").agg(
+        F.sum("hits").alias("hits"), F.count("client_id").alias("users"))
 
 
 def stream_hourly_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,18 +158,12 @@ def stream_hourly_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_goal_counts(spark: SparkSession, source_dir: str, home: str) -> DataFrame:
     """Running goal occurrences and distinct visit exports per goal and version."""
-    occ = (read_stream(spark, source_dir, "visit_log")
-           .select("version", "visit_id", "loaded_at",
-                   F.explode(parse_id_list("goal_ids")).alias("goal_id")))
-    counts = _keyed_counts(spark, occ, ["version", "goal_id"],
-                           [F.count(F.lit(1)).alias("occurrences")], home, "goal_occurrences")
-    visits = _distinct_counts(spark, occ, ["version", "goal_id"], ["visit_id", "loaded_at"],
-                              "visits", home, "goal_visits")
-    c, v = counts.alias("c"), visits.alias("v")
-    on = (F.col("c.version") == F.col("v.version")) & F.col("c.goal_id").eqNullSafe(F.col("v.goal_id"))
-    return (c.join(v, on, "left")
-            .select("c.version", "c.goal_id", "c.occurrences",
-                    F.coalesce(F.col("v.visits"), F.lit(0)).cast("long").alias("visits")))
+    reached = (read_stream(spark, source_dir, "visit_log")
+               .select("version", "visit_id", "loaded_at", F.explode(parse_id_list("goal_ids")).alias("goal_id")))
+    per_export = running_sums(spark, reached, ["version", "goal_id", "visit_id", "loaded_at"],
+                              {"occurrences": F.count(F.lit(1))}, home, "goal_counts")
+    return per_export.groupBy("version", "goal_id").agg(
+        F.sum("occurrences").alias("occurrences"), F.count(F.lit(1)).alias("visits"))
 
 
 def stream_goal_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,31 +174,24 @@ def stream_goal_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- report validation
 
 def stream_report_validation(spark: SparkSession, source_dir: str, home: str) -> DataFrame:
-    """Validate responses as they arrive; valid and invalid rows land in separate tables.
+    """Validate responses as they arrive; invalid ones also go to a quarantine table.
 
-    Report ids are unique in the export, so a repeated delivery is a copy of
-    the whole row.  Rows are grouped with the micro-batch time they were first
-    and last seen (a partial aggregate, so copies collapse before the state
-    shuffle); a row is stored in the batch where both times are equal, so each
-    report is checked and stored once even if its file is delivered again.
+    Report ids are unique, so a repeated delivery is recognised by its id; ids
+    are all that the stream's state holds.
     """
-    checked = validate_responses(read_stream(spark, source_dir, "report_log"))
-    cols = VALIDATION_COLUMNS + ["body"]
-    seen = (checked.select(*cols, F.current_timestamp().alias("_ts")).groupBy(*cols)
-            .agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last")))
+    checked = validate_responses(read_stream(spark, source_dir, "report_log").dropDuplicates(["report_id"]))
     results, quarantine = join_path(home, "report_checks"), join_path(home, "report_quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first") == F.col("_last")).select(*cols)
-        new.persist()
+        batch.persist()
         try:
-            _write_batch_partition(new.drop("body"), results, batch_id)
-            _write_batch_partition(new.where(~F.col("is_valid"))
-                                   .select("report_id", "kind", "body"), quarantine, batch_id)
+            _write_batch_partition(batch.drop("body"), results, batch_id)
+            _write_batch_partition(batch.where(~F.col("is_valid")).select("report_id", "kind", "body"),
+                                   quarantine, batch_id)
         finally:
-            new.unpersist()
+            batch.unpersist()
 
-    run_until_caught_up(seen, join_path(home, "checkpoint"), write, "update")
+    run_until_caught_up(checked, join_path(home, "progress"), write)
     schema = T.StructType([f for f in checked.schema.fields if f.name in VALIDATION_COLUMNS])
     return _read_batches(spark, results, schema).select(*VALIDATION_COLUMNS)
 
