@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webdelta.functions.change import abs_change_pct, change_sign, severity
-from webdelta.functions.parsing import LOOSE_DECIMAL_TEXT, is_one_json_value
+from webdelta.functions.parsing import ID_TEXT, LOOSE_DECIMAL_TEXT, is_one_json_value
 from webdelta.functions.text import format_value, metric_label
 
 DUPLICATE_NAMES_CONF = "spark.sql.variant.allowDuplicateKeys"
@@ -202,6 +202,30 @@ def report_items(checked: DataFrame, kind: str = "metrics") -> DataFrame:
         _variant_string(e, "solution").alias("solution"))
 
 
+def document_items(documents: DataFrame) -> DataFrame:
+    """Metric items of report documents (report_id, body), also of those that list metrics per goal.
+
+    ``metric_no`` is the place within a goal, 0 for items outside one.
+    """
+    arr = F.try_variant_get(parsed_body(documents.sparkSession), "$.analysis", "array<variant>")
+    is_object = lambda value: F.schema_of_variant(value).startswith("OBJECT")
+    entries = documents.select("report_id", F.posexplode(arr).alias("pos", "entry")).where(is_object(F.col("entry")))
+    entry = F.col("entry")
+    nested = entries.withColumn("_metrics", F.try_variant_get(entry, "$.metrics", "array<variant>"))
+    text = _variant_string(entry, "goal_id")
+    goal_id = (F.when(_variant_type(entry, "$.goal_id") == "BIGINT", F.try_variant_get(entry, "$.goal_id", "bigint"))
+               .when(text.rlike(ID_TEXT), text.try_cast("bigint")))
+    keys = ["report_id", (F.col("pos") + 1).cast("int").alias("item_no")]
+    in_goals = nested.select(*keys, goal_id.alias("goal_id"), F.posexplode("_metrics").alias("_place", "e"))
+    alone = nested.where("_metrics is null").select(
+        *keys, F.lit(None).cast("bigint").alias("goal_id"), F.lit(-1).alias("_place"), entry.alias("e"))
+    e = F.col("e")
+    return in_goals.union(alone).where(is_object(e)).select(
+        "report_id", "item_no", (F.col("_place") + 1).alias("metric_no"), "goal_id",
+        _variant_string(e, "metric").alias("metric"), _variant_number(e, "version_a").alias("version_a"),
+        _variant_number(e, "version_b").alias("version_b"))
+
+
 def grade_items(items: DataFrame, *carried: str) -> DataFrame:
     """Dashboard grade of each report item, recomputed from its values; ``carried`` columns come along."""
     a, b = F.col("version_a"), F.col("version_b")

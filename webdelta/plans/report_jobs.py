@@ -13,6 +13,7 @@ from webdelta.sources.schemas import PAGE_MEASURES
 from webdelta.sources.sinks import write_and_read, write_document
 from webdelta.sources.tables import read_table
 
+REPORT_FILES_CONF = "spark.webdelta.reportFiles"
 VALIDATION_COLUMNS = ["report_id", "kind", "is_valid", "has_analysis", "n_items"]
 
 
@@ -78,6 +79,19 @@ def grade_metrics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.grade_items(_report_items(spark, data_dir))
 
 
+def grade_report_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade every metric in saved report documents.
+
+    ``spark.webdelta.reportFiles`` names their folder: one document per file,
+    pretty-printed or not, in sub-folders named ``report_id=<id>``.
+    """
+    documents = spark.read.text(spark.conf.get(REPORT_FILES_CONF), wholetext=True).select(
+        F.col("report_id").cast("bigint").alias("report_id"), F.col("value").alias("body"))
+    graded = reports.grade_items(reports.document_items(documents), "metric_no", "goal_id")
+    return graded.select("report_id", "item_no", "metric_no", "goal_id", "metric", "label", "version_a", "version_b",
+                         "abs_change", "sign", "severity")
+
+
 def report_summary_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display rows of every saved metric report item: label, values with unit, signed change, grade."""
     return reports.summary_table(reports.grade_items(_report_items(spark, data_dir), "unit"))
