@@ -96,6 +96,6 @@ def test_top_entry_page_uses_partial_aggregates(spark, sf):
     assert "Window" not in plan and "partial_min" in plan
 
 
-def test_heavy_hitters_run_in_arrow_batches(spark, sf):
+def test_heavy_hitters_run_without_python(spark, sf):
     plan = plan_of(traffic_jobs.approx_top_pages_job(spark, sf))
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    assert "Python" not in plan and "InPandas" not in plan
