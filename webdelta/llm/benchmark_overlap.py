@@ -14,7 +14,9 @@ repeated documents are searched each by itself.  An item shorter than
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,8 +27,12 @@ Q = 8
 EDIT_SHARE = 0.1
 MIN_CHARS = 40
 BLOCK_CHARS = 2_000_000
-PIECE_CHARS = 1_000_000
-FILTER_BITS = 22
+PIECE_CHARS = 100_000
+ALIGNED_CHARS = 1_000_000
+FILTER_BITS = 20
+NO_CHARACTER = 0xFFFFFFFF
+CHECK_EVERY = 16
+CLOSED = 1 << 30  # the cost of a diagonal outside the band
 
 MATCH_TYPE = "item_id long, start long, end long, edits long"
 
@@ -40,49 +46,97 @@ def _codes(text: str) -> np.ndarray:
 
 
 def _grams(codes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the ``Q`` characters from each position on."""
-    n = len(codes) - Q + 1
-    hashes = np.zeros(max(n, 0), dtype=np.uint64)
-    for k in range(Q if n > 0 else 0):
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes += codes[k:n + k]
+    """A 64-bit hash of the ``Q`` characters from each position on, built from hashes of 1, 2 and 4 characters."""
+    hashes, size = codes.astype(np.uint64), 1
+    while size < Q and len(hashes):
+        hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + hashes[size:]
+        size *= 2
     return hashes
 
 
 def _stretch(codes: np.ndarray, start: int, size: int) -> np.ndarray:
     """``size`` codes from ``start`` on; places outside the text hold a code that equals no character."""
-    out = np.full(size, 0xFFFFFFFF, dtype=np.uint32)
+    out = np.full(size, NO_CHARACTER, dtype=np.uint32)
     low, high = max(start, 0), min(start + size, len(codes))
     if low < high:
         out[low - start:high - start] = codes[low:high]
     return out
 
 
-def banded_edits(item: np.ndarray, region: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Edits that turn ``item`` into a part of ``region``, by the diagonal on which the part ends.
+def _columns(rows: list[np.ndarray], length: int, fill: int, dtype: type) -> np.ndarray:
+    """The rows as columns of one array, filled up to ``length``."""
+    out = np.full((len(rows), length), fill, dtype=dtype)
+    for line, row in zip(out, rows):
+        line[:len(row)] = row
+    return np.ascontiguousarray(out.T)
 
-    ``first`` holds the cost of beginning on each diagonal of the band; the
-    region is as long as the item and the band together.
+
+def banded_edits(items: list[np.ndarray], regions: list[np.ndarray], first: list[np.ndarray],
+                 budgets: list[int]) -> list[np.ndarray | None]:
+    """Edits that turn each item into a part of its region, by the diagonal on which the part ends.
+
+    ``first`` holds the cost of beginning on each diagonal of an item's band; a
+    region is as long as the item and the band together.  All items advance
+    together by one character at a time, the longest in the first columns, so
+    that those still unfinished are always neighbours.  Edits never fall on the
+    way, so an item beyond its budget is given up and gets None.
     """
-    steps = np.arange(len(first))
-    row = first
-    for i, code in enumerate(item):
-        change = row + (region[i:i + len(first)] != code)
-        change[:-1] = np.minimum(change[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(change - steps) + steps
-    return row
-
-
-def align(item: np.ndarray, codes: np.ndarray, diagonal: int, width: int) -> tuple[int, int, int]:
-    """Fewest edits, start and end of ``item`` in ``codes`` on diagonals from ``diagonal`` to ``diagonal + width``."""
-    row = banded_edits(item, _stretch(codes, diagonal, len(item) + width), np.zeros(width + 1, dtype=np.int64))
-    edits, end = int(row.min()), min(len(codes), diagonal + len(item) + int(row.argmin()))
-    if not edits:
-        return 0, end - len(item), end
-    # From the end backwards, now with a fixed beginning, to find where the passage starts.
-    back = np.abs(np.arange(2 * edits + 1) - edits)
-    row = banded_edits(item[::-1], _stretch(codes[:end][::-1], -edits, len(item) + 2 * edits), back)
-    return edits, max(0, end - len(item) - int(row.argmin()) + edits), end
+    order = np.array(sorted(range(len(items)), key=lambda k: -len(items[k])))
+    size, width = max(map(len, items)), max(map(len, first))
+    text = _columns([items[k] for k in order], size, NO_CHARACTER, np.uint32)
+    region = _columns([regions[k] for k in order], size + width, NO_CHARACTER, np.uint32)
+    costs = _columns([first[k] for k in order], width, CLOSED, np.int32)
+    least = np.where(costs == CLOSED, CLOSED, 0).astype(np.int32)
+    ends, most = np.array([-len(items[k]) for k in order]), np.array([budgets[k] for k in order])
+    steps = np.arange(width, dtype=np.int32)[:, None]
+    for i in range(size):
+        if i % CHECK_EVERY == 0:
+            left = costs.min(axis=0) <= most
+            if not left.all():
+                order, ends, most = order[left], ends[left], most[left]
+                text, region, costs, least = (a[:, left] for a in (text, region, costs, least))
+        n = np.searchsorted(ends, -i)
+        if not n:
+            break
+        row = costs[:, :n]
+        change = row + (region[i:i + width, :n] != text[i, :n])
+        np.minimum(change[:-1], row[1:] + 1, out=change[:-1])
+        change -= steps
+        np.minimum.accumulate(change, axis=0, out=change)
+        change += steps
+        np.maximum(change, least[:, :n], out=row)
+    rows = {k: row for k, row, budget in zip(order.tolist(), costs.T, most) if row.min() <= budget}
+    return [rows[k][:len(first[k])] if k in rows else None for k in range(len(items))]
+
+
+class Candidate(NamedTuple):
+    """A band of diagonals, from ``diagonal`` to ``diagonal + width``, that may hold an item."""
+
+    item: np.ndarray
+    codes: np.ndarray
+    diagonal: int
+    width: int
+    budget: int
+
+
+def align(candidates: list[Candidate]) -> list[tuple[int, int, int] | None]:
+    """Fewest edits, start and end of each candidate's item in its text, or None beyond the edit budget."""
+    out: list[tuple[int, int, int] | None] = [None] * len(candidates)
+    rows = banded_edits([c.item for c in candidates],
+                        [_stretch(c.codes, c.diagonal, len(c.item) + c.width) for c in candidates],
+                        [np.zeros(c.width + 1, dtype=np.int32) for c in candidates],
+                        [c.budget for c in candidates])
+    good = [(k, c, int(row.min()), min(len(c.codes), c.diagonal + len(c.item) + int(row.argmin())))
+            for k, (c, row) in enumerate(zip(candidates, rows)) if row is not None]
+    if good:
+        # From the end backwards, now with a fixed beginning, to find where the passage starts.
+        back = banded_edits([c.item[::-1] for _, c, _, _ in good],
+                            [_stretch(c.codes[:end][::-1], -edits, len(c.item) + 2 * edits) for _, c, edits, end in good],
+                            [np.abs(np.arange(2 * edits + 1) - edits) for _, _, edits, _ in good],
+                            [edits for _, _, edits, _ in good])
+        for (k, c, edits, end), row in zip(good, back):
+            out[k] = edits, max(0, end - len(c.item) - int(row.argmin()) + edits), end
+    return out
 
 
 class PassageIndex:
@@ -108,8 +162,10 @@ class PassageIndex:
     def _slot(grams: np.ndarray) -> np.ndarray:
         return (grams * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - FILTER_BITS)
 
-    def bands(self, codes: np.ndarray) -> list[tuple[int, int]]:
-        """(item, first diagonal) of every band with enough shared q-grams."""
+    def bands(self, pieces: list[str]) -> list[tuple[int, int, int]]:
+        """(piece, item, first diagonal) of every band with enough shared q-grams."""
+        codes = _codes("\n".join(pieces))  # no normalised text has a line break, so no item's q-gram crosses one
+        starts = np.cumsum([0] + [len(piece) + 1 for piece in pieces[:-1]])
         grams = _grams(codes)
         at = np.flatnonzero(self.maybe[self._slot(grams)])
         found = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
@@ -119,28 +175,55 @@ class PassageIndex:
             return []
         count = self.count[found]
         posting = np.repeat(self.first[found] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        item, diagonal = self.item_of[posting], np.repeat(at, count) - self.offset_of[posting]
-        band = diagonal // self.steps[item] + self.longest
-        key = (item << 40) + band
-        keys, shared = np.unique(np.concatenate([key, key - 1]), return_counts=True)
-        keys = keys[shared >= self.needed[keys >> 40]]
-        return [(int(k >> 40), int((k & ((1 << 40) - 1)) - self.longest) * int(self.steps[k >> 40])) for k in keys]
-
-    def matches(self, text: str) -> list[tuple[int, int, int, int]]:
-        """Best match (item_id, start, end, edits) of every item found in a normalised text."""
-        best: dict[int, tuple[int, int, int]] = {}
-        codes = _codes(text)
-        overlap = 2 * self.longest
-        for begin in range(0, max(1, len(codes) - overlap), PIECE_CHARS):
-            piece = codes[begin:begin + PIECE_CHARS + overlap]
-            for number, diagonal in self.bands(piece):
-                item_id, item = self.items[number]
-                edits, start, end = align(item, piece, diagonal, 2 * int(self.steps[number]))
-                if edits > self.budgets[number]:
-                    continue
-                match = (edits, begin + start, begin + end)
-                best[item_id] = min(match, best.get(item_id, match))
-        return [(item_id, start, end, edits) for item_id, (edits, start, end) in sorted(best.items())]
+        piece = np.searchsorted(starts, at, side="right") - 1
+        item, diagonal = self.item_of[posting], np.repeat(at - starts[piece], count) - self.offset_of[posting]
+        span = len(codes) + 2 * self.longest
+        key = (np.repeat(piece, count) * len(self.items) + item) * span + diagonal // self.steps[item] + self.longest
+        bins, grams_in = np.unique(key, return_counts=True)
+        keys, place = np.unique(np.concatenate([bins, bins - 1]), return_inverse=True)
+        shared = np.bincount(place, np.concatenate([grams_in, grams_in]))
+        keys = keys[shared >= self.needed[keys // span % len(self.items)]]
+        piece, item = np.divmod(keys // span, len(self.items))
+        return list(zip(piece.tolist(), item.tolist(), ((keys % span - self.longest) * self.steps[item]).tolist()))
+
+    def _batches(self, texts: Iterable[str]) -> Iterator[list[tuple[int, int, str]]]:
+        """Pieces (text number, begin, characters) in batches of bounded size.
+
+        Long texts are cut into pieces that overlap by more than an item and its band.
+        """
+        batch, chars, overlap = [], 0, 2 * self.longest
+        length = max(PIECE_CHARS, 4 * overlap)
+        for number, text in enumerate(texts):
+            for begin in range(0, max(1, len(text) - overlap), length):
+                batch.append((number, begin, text[begin:begin + length + overlap]))
+                chars += len(batch[-1][2])
+                if chars >= length:
+                    yield batch
+                    batch, chars = [], 0
+        if batch:
+            yield batch
+
+    def _candidates(self, texts: Iterable[str]) -> Iterator[tuple[int, int, int, Candidate]]:
+        """(text number, item_id, begin, candidate) of every band; only the text around the band, from ``begin``, is held."""
+        for batch in self._batches(texts):
+            for piece, item, diagonal in self.bands([text for _, _, text in batch]):
+                number, begin, text = batch[piece]
+                item_id, codes = self.items[item]
+                width, budget = 2 * int(self.steps[item]), int(self.budgets[item])
+                low = max(0, diagonal - budget)
+                around = _codes(text[low:max(0, diagonal + len(codes) + width)])
+                yield number, item_id, begin + low, Candidate(codes, around, diagonal - low, width, budget)
+
+    def matches(self, texts: Iterable[str]) -> list[tuple[int, int, int, int, int]]:
+        """Best match (text number, item_id, start, end, edits) of every item found in each normalised text."""
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        candidates = self._candidates(texts)
+        while some := list(islice(candidates, max(1, ALIGNED_CHARS // self.longest))):
+            for (number, item_id, begin, _), found in zip(some, align([c for *_, c in some])):
+                if found:
+                    match = found[0], begin + found[1], begin + found[2]
+                    best[number, item_id] = min(match, best.get((number, item_id), match))
+        return [(*key, start, end, edits) for key, (edits, start, end) in sorted(best.items())]
 
 
 def passage_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
@@ -174,8 +257,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
 
         def search(frames: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                rows = [(doc_id, *match) for doc_id, text in zip(frame["doc_id"], frame["text"])
-                        for match in index.value.matches(normalised(text))]
+                ids = frame["doc_id"].tolist()
+                rows = [(ids[number], *match) for number, *match in index.value.matches(map(normalised, frame["text"]))]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "edits"])
 
         part = docs.select("doc_id", "text").where("text is not null").mapInPandas(search, f"doc_id long, {MATCH_TYPE}")
