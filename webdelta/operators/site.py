@@ -102,17 +102,30 @@ def rank_within(df: DataFrame, partition: list[str], order: list[Column], k: int
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def hits_and_views_per_url(hits: DataFrame) -> DataFrame:
+    """Hit rows (``page_hits``) and page views (``total``) per URL; written once, it serves several metrics."""
+    return hits.groupBy("version", "url").agg(
+        F.count(F.lit(1)).alias("page_hits"), F.count("page_view_id").alias("total"))
+
+
+def most_viewed(views: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows with the most page views per version, from one row per URL."""
+    ranked = rank_within(views, ["version"], [F.desc("total"), F.asc_nulls_last("url")], k)
+    return ranked.select("version", F.col("rank").cast("int"), "url", "total")
+
+
 def top_pages(hits: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most viewed URLs per version; ties by URL ascending, NULL URL last."""
-    ranked = rank_within(page_views_per_url(hits), ["version"],
-                         [F.desc("total"), F.asc_nulls_last("url")], k)
-    return ranked.select("version", F.col("rank").cast("int"), "url", "total")
+    return most_viewed(page_views_per_url(hits), k)
+
+
+def _views_of(top: DataFrame) -> DataFrame:
+    return top.groupBy("version").agg(F.sum("total").cast("long").alias("top_pages_count"))
 
 
 def top_pages_count(hits: DataFrame, k: int = 3) -> DataFrame:
     """Sum of the page views of the ``k`` most viewed URLs per version."""
-    return (top_pages(hits, k).groupBy("version")
-            .agg(F.sum("total").cast("long").alias("top_pages_count")))
+    return _views_of(top_pages(hits, k))
 
 
 def most_frequent(visits: DataFrame, url_col: str, out_col: str) -> DataFrame:
@@ -196,9 +209,12 @@ def entry_exit_leaders(visits: DataFrame) -> DataFrame:
 
 
 def site_metrics(visits: DataFrame, hits: DataFrame, with_goals: bool = False,
-                 top_k: int = 3) -> DataFrame:
+                 top_k: int = 3, url_counts: DataFrame | None = None) -> DataFrame:
     """The wide site metrics row of each version present in the visits.
 
+    With ``url_counts``, the stored result of ``hits_and_views_per_url``, only
+    the distinct users are still counted from the hits themselves.
+
     Visit totals (and goal totals) come from one aggregation over measures
     parsed once per visit, entry and exit leaders from another; hit totals,
     top pages and distinct users each from a narrow scan of the hits.  Each part holds one row per
@@ -210,8 +226,13 @@ def site_metrics(visits: DataFrame, hits: DataFrame, with_goals: bool = False,
     base = finish_visit_measures(visit_measures(visits, ["version"]).groupBy("version").agg(*aggs))
     if with_goals:
         base = finish_goal_totals(base)
-    parts = [base.select("*", F.lit(True).alias("_has_visits")), hit_totals(hits),
-             top_pages_count(hits, top_k), unique_users(hits), entry_exit_leaders(visits)]
+    if url_counts is None:
+        of_pages = [hit_totals(hits), top_pages_count(hits, top_k)]
+    else:
+        of_pages = [url_counts.groupBy("version").agg(F.sum("page_hits").alias("total_hits")),
+                    _views_of(most_viewed(url_counts, top_k))]
+    parts = [base.select("*", F.lit(True).alias("_has_visits")), *of_pages,
+             unique_users(hits), entry_exit_leaders(visits)]
     wide = combine_by_key(parts, "version").where(F.col("_has_visits"))
     th = F.coalesce(F.col("total_hits"), F.lit(0)).cast("long")
     uu = F.coalesce(F.col("unique_users"), F.lit(0)).cast("long")
