@@ -6,6 +6,11 @@ them lie on neighbouring diagonals, document position minus item position.
 Shared q-grams are therefore counted in overlapping bands of diagonals.  Bands
 that meet the bound are verified by an alignment confined to the band.
 
+Documents often quote only a part of a long item.  Items longer than
+``PART_CHARS`` are therefore also searched in overlapping parts of that length,
+each with its own bound and edit budget.  An item found whole is reported as a
+whole, otherwise by its best part.
+
 Texts are compared in lower case with every run of white space as one space.
 Null and repeated items or texts are allowed: null texts match nothing, and
 repeated documents are searched each by itself.  An item shorter than
@@ -26,6 +31,8 @@ from pyspark.sql import functions as F
 Q = 8
 EDIT_SHARE = 0.1
 MIN_CHARS = 40
+PART_CHARS = 150
+PART_STEP = 75
 BLOCK_CHARS = 2_000_000
 PIECE_CHARS = 100_000
 ALIGNED_CHARS = 1_000_000
@@ -139,11 +146,19 @@ def align(candidates: list[Candidate]) -> list[tuple[int, int, int] | None]:
     return out
 
 
+def _parts(codes: np.ndarray) -> list[np.ndarray]:
+    """Overlapping parts of a long item, the last one at its end; none of a short item."""
+    last = len(codes) - PART_CHARS
+    return [codes[at:at + PART_CHARS] for at in (*range(0, last, PART_STEP), last)] if last > 0 else []
+
+
 class PassageIndex:
-    """Q-grams of a block of benchmark items."""
+    """Q-grams of a block of benchmark items; behind the whole items follow the parts of the long ones."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float = EDIT_SHARE):
-        self.items = [(item_id, _codes(text)) for item_id, text in items]
+        whole = [(item_id, _codes(text)) for item_id, text in items]
+        self.n_whole = len(whole)
+        self.items = whole + [(item_id, part) for item_id, codes in whole for part in _parts(codes)]
         sizes = np.array([len(codes) for _, codes in self.items], dtype=np.int64)
         self.budgets = np.minimum((sizes * edit_share).astype(np.int64), (sizes - Q) // Q)
         self.needed = sizes - Q + 1 - Q * self.budgets
@@ -151,7 +166,7 @@ class PassageIndex:
         grams = [_grams(codes) for _, codes in self.items]
         every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
-        self.item_of = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
+        self.item_of = np.repeat(np.arange(len(self.items)), [len(g) for g in grams])[order]
         self.offset_of = np.concatenate([np.arange(len(g)) for g in grams])[order]
         self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
         self.maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
@@ -204,26 +219,27 @@ class PassageIndex:
             yield batch
 
     def _candidates(self, texts: Iterable[str]) -> Iterator[tuple[int, int, int, Candidate]]:
-        """(text number, item_id, begin, candidate) of every band; only the text around the band, from ``begin``, is held."""
+        """(text number, item, begin, candidate) of every band; only the text around the band, from ``begin``, is held."""
         for batch in self._batches(texts):
             for piece, item, diagonal in self.bands([text for _, _, text in batch]):
                 number, begin, text = batch[piece]
-                item_id, codes = self.items[item]
+                codes = self.items[item][1]
                 width, budget = 2 * int(self.steps[item]), int(self.budgets[item])
                 low = max(0, diagonal - budget)
                 around = _codes(text[low:max(0, diagonal + len(codes) + width)])
-                yield number, item_id, begin + low, Candidate(codes, around, diagonal - low, width, budget)
+                yield number, item, begin + low, Candidate(codes, around, diagonal - low, width, budget)
 
     def matches(self, texts: Iterable[str]) -> list[tuple[int, int, int, int, int]]:
         """Best match (text number, item_id, start, end, edits) of every item found in each normalised text."""
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        best: dict[tuple[int, int], tuple[bool, int, int, int]] = {}
         candidates = self._candidates(texts)
         while some := list(islice(candidates, max(1, ALIGNED_CHARS // self.longest))):
-            for (number, item_id, begin, _), found in zip(some, align([c for *_, c in some])):
+            for (number, item, begin, _), found in zip(some, align([c for *_, c in some])):
                 if found:
-                    match = found[0], begin + found[1], begin + found[2]
-                    best[number, item_id] = min(match, best.get((number, item_id), match))
-        return [(*key, start, end, edits) for key, (edits, start, end) in sorted(best.items())]
+                    key = number, self.items[item][0]
+                    match = item >= self.n_whole, found[0], begin + found[1], begin + found[2]
+                    best[key] = min(match, best.get(key, match))
+        return [(*key, start, end, edits) for key, (_, edits, start, end) in sorted(best.items())]
 
 
 def passage_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
@@ -246,7 +262,8 @@ def passage_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iter
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, start, end, edits.
 
-    Positions count characters of the normalised text.  A benchmark larger than
+    Positions count characters of the normalised text; of an item quoted in part
+    they and the edits are those of its best part.  A benchmark larger than
     one block is searched block by block, each with a pass over the documents,
     so what a task holds does not grow with the benchmark.
     """

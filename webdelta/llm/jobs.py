@@ -33,7 +33,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document that holds a benchmark item, edited in up to a tenth of its characters."""
+    """Every document that holds a benchmark item or a long part of one, edited in up to a tenth of its characters."""
     return benchmark_overlap.benchmark_matches(
         _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
