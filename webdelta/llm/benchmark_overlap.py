@@ -13,13 +13,16 @@ whole, otherwise by its best part.
 
 Texts are compared in lower case with every run of white space as one space.
 Null and repeated items or texts are allowed: null texts match nothing, and
-repeated documents are searched each by itself.  An item shorter than
-``MIN_CHARS`` characters is too short to be evidence and matches nothing.
+repeated documents are searched each by itself.  Items shorter than
+``MIN_CHARS`` characters, such as brief questions, would resemble too much if
+edits were allowed; they are found where they occur unchanged and cut no word
+of the document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import islice
 from typing import NamedTuple
 
@@ -40,6 +43,8 @@ FILTER_BITS = 20
 NO_CHARACTER = 0xFFFFFFFF
 CHECK_EVERY = 16
 CLOSED = 1 << 30  # the cost of a diagonal outside the band
+# First and last code of the scripts that put no spaces between words: Thai to Burmese, Khmer, and East Asian ones.
+UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xFFFF), (0x20000, 0x3FFFF))
 
 MATCH_TYPE = "item_id long, start long, end long, edits long"
 
@@ -146,6 +151,78 @@ def align(candidates: list[Candidate]) -> list[tuple[int, int, int] | None]:
     return out
 
 
+def _batches(texts: Iterable[str], longest: int) -> Iterator[list[tuple[int, int, str]]]:
+    """Pieces (text number, begin, characters) in batches of bounded size.
+
+    Long texts are cut into pieces that overlap by more than the ``longest`` item and its band.
+    """
+    batch, chars, overlap = [], 0, 2 * longest
+    length = max(PIECE_CHARS, 4 * overlap)
+    for number, text in enumerate(texts):
+        for begin in range(0, max(1, len(text) - overlap), length):
+            batch.append((number, begin, text[begin:begin + length + overlap]))
+            chars += len(batch[-1][2])
+            if chars >= length:
+                yield batch
+                batch, chars = [], 0
+    if batch:
+        yield batch
+
+
+@cache
+def _in_words() -> np.ndarray:
+    """For every code whether it is a letter or digit of a script that puts spaces between words."""
+    known = np.array([chr(code).isalnum() for code in range(0x110000)])
+    for first, last in UNSPACED:
+        known[first:last + 1] = False
+    return known
+
+
+class PhraseIndex:
+    """Short items by length and hash, found where a text holds them unchanged between word boundaries."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.ids: dict[str, list[int]] = {}
+        for item_id, text in items:
+            self.ids.setdefault(text, []).append(item_id)
+        hashes: dict[int, list[int]] = {}
+        for text in self.ids:
+            codes = _codes(text)
+            hashes.setdefault(len(codes), []).append(int(self._hashes(codes, np.zeros(1, dtype=np.int64), len(codes))[-1][0]))
+        self.hashes = {size: np.unique(np.array(own, dtype=np.uint64)) for size, own in hashes.items()}
+        self.longest = max(hashes)
+
+    @staticmethod
+    def _hashes(codes: np.ndarray, at: np.ndarray, longest: int) -> list[np.ndarray]:
+        """Hashes of the first 1, 2 ... ``longest`` characters from each place on."""
+        out = [codes[at].astype(np.uint64)]
+        for size in range(1, longest):
+            out.append(out[-1] * np.uint64(0x9E3779B97F4A7C15) + codes[at + size])
+        return out
+
+    def matches(self, texts: Iterable[str]) -> list[tuple[int, int, int, int, int]]:
+        """First match (text number, item_id, start, end, edits) of every item in each normalised text."""
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        for batch in _batches(texts, self.longest):
+            joined = "\n".join(text for *_, text in batch)  # no normalised text has a line break, so no item crosses one
+            starts = np.cumsum([0] + [len(text) + 1 for *_, text in batch[:-1]])
+            codes = _codes(joined + "\n" * self.longest)
+            word = _in_words()[codes]
+            edge = np.concatenate([[True], ~(word[:-1] & word[1:])])
+            at = np.flatnonzero(edge[:len(joined)])
+            for size, hashes in enumerate(self._hashes(codes, at, self.longest), 1):
+                if size not in self.hashes:
+                    continue
+                known = self.hashes[size]
+                same = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+                for place in at[same & edge[at + size]].tolist():
+                    number, begin, _ = batch[piece := int(np.searchsorted(starts, place, side="right")) - 1]
+                    start = begin + place - int(starts[piece])
+                    for item_id in self.ids.get(joined[place:place + size], ()):
+                        best[number, item_id] = min((start, start + size), best.get((number, item_id), (start, start + size)))
+        return [(*key, start, end, 0) for key, (start, end) in sorted(best.items())]
+
+
 def _parts(codes: np.ndarray) -> list[np.ndarray]:
     """Overlapping parts of a long item, the last one at its end; none of a short item."""
     last = len(codes) - PART_CHARS
@@ -201,26 +278,9 @@ class PassageIndex:
         piece, item = np.divmod(keys // span, len(self.items))
         return list(zip(piece.tolist(), item.tolist(), ((keys % span - self.longest) * self.steps[item]).tolist()))
 
-    def _batches(self, texts: Iterable[str]) -> Iterator[list[tuple[int, int, str]]]:
-        """Pieces (text number, begin, characters) in batches of bounded size.
-
-        Long texts are cut into pieces that overlap by more than an item and its band.
-        """
-        batch, chars, overlap = [], 0, 2 * self.longest
-        length = max(PIECE_CHARS, 4 * overlap)
-        for number, text in enumerate(texts):
-            for begin in range(0, max(1, len(text) - overlap), length):
-                batch.append((number, begin, text[begin:begin + length + overlap]))
-                chars += len(batch[-1][2])
-                if chars >= length:
-                    yield batch
-                    batch, chars = [], 0
-        if batch:
-            yield batch
-
     def _candidates(self, texts: Iterable[str]) -> Iterator[tuple[int, int, int, Candidate]]:
         """(text number, item, begin, candidate) of every band; only the text around the band, from ``begin``, is held."""
-        for batch in self._batches(texts):
+        for batch in _batches(texts, self.longest):
             for piece, item, diagonal in self.bands([text for _, _, text in batch]):
                 number, begin, text = batch[piece]
                 codes = self.items[item][1]
@@ -242,13 +302,26 @@ class PassageIndex:
         return [(*key, start, end, edits) for key, (_, edits, start, end) in sorted(best.items())]
 
 
+class BenchmarkIndex:
+    """A block of benchmark items of any length: long ones are found despite edits, short ones unchanged."""
+
+    def __init__(self, items: list[tuple[int, str]], edit_share: float = EDIT_SHARE):
+        short = [item for item in items if len(item[1]) < MIN_CHARS]
+        long = [item for item in items if len(item[1]) >= MIN_CHARS]
+        self.indexes = ([PhraseIndex(short)] if short else []) + ([PassageIndex(long, edit_share)] if long else [])
+
+    def matches(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
+        """Matches (text number, item_id, start, end, edits) of all items in the normalised texts."""
+        return [match for index in self.indexes for match in index.matches(texts)]
+
+
 def passage_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
     """The benchmark's normalised items in blocks of bounded size."""
     block, chars = [], 0
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     for row in rows.toLocalIterator():
         text = normalised(row["text"])
-        if len(text) < MIN_CHARS:
+        if not text:
             continue
         block.append((row["item_id"], text))
         chars += len(text)
@@ -270,12 +343,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
     spark: SparkSession = docs.sparkSession
     found = None
     for block in passage_blocks(benchmark):
-        index = spark.sparkContext.broadcast(PassageIndex(block, edit_share))
+        index = spark.sparkContext.broadcast(BenchmarkIndex(block, edit_share))
 
         def search(frames: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 ids = frame["doc_id"].tolist()
-                rows = [(ids[number], *match) for number, *match in index.value.matches(map(normalised, frame["text"]))]
+                rows = [(ids[number], *match) for number, *match in index.value.matches([normalised(text) for text in frame["text"]])]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "edits"])
 
         part = docs.select("doc_id", "text").where("text is not null").mapInPandas(search, f"doc_id long, {MATCH_TYPE}")
