@@ -34,8 +34,12 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}+"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Tokens of 12 characters or more with both letters and digits.
-TOKEN = (r"(?<![A-Za-z0-9_/+=.@-])(?=[A-Za-z_/+=-]*+[0-9])(?=[0-9_/+=-]*+[A-Za-z])[A-Za-z0-9_/+=-]{12,}+(?![.@])")
+# Web tokens with their parts joined by dots, and tokens of 12 characters or more, or 8 right after NAME=, with both
+# letters and digits.  Equals signs only end a token, and a full stop follows it only where no host or file name goes on.
+TOKEN = (r"(?<![A-Za-z0-9_/+.@-])(?:eyJ[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++){2,4}+"
+         r"|(?:(?<=[A-Za-z0-9_]=)(?=[A-Za-z0-9_/+=-]{8})|(?=[A-Za-z0-9_/+=-]{12}))"
+         r"(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]++={0,2}+)"
+         r"(?![A-Za-z0-9_/+=@-]|\.[A-Za-z0-9_@-])")
 
 KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
@@ -45,7 +49,7 @@ SECRET_NAMES = "token|secret|password|passwd|pwd|passphrase|api[_-]?key|access[_
 HARMLESS_NAMES = "commit|sha|sha1|sha256|md5|checksum|digest|revision|version|build|isbn|model|part|page|figure"
 # Forms of keys and hashes: plain hexadecimal of usual lengths, and prefixes that services give their keys.
 SECRET_FORMS = (r"^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|AKIA[0-9A-Z]{16}|gh[opsru]_[A-Za-z0-9]{36}"
-                r"|sk[-_][A-Za-z0-9_-]{20,}|xox[abp]-[A-Za-z0-9-]{10,}|eyJ[A-Za-z0-9_-]{10,})$")
+                r"|sk[-_][A-Za-z0-9_-]{20,}|xox[abp]-[A-Za-z0-9-]{10,}|eyJ[A-Za-z0-9_.-]{10,})$")
 HARMLESS_FORMS = r"^(?:[A-Za-z]+[-_/]?[0-9]{1,4}|[0-9]{1,4}[-_/]?[A-Za-z]+|[A-Za-z]+(?:[-_/][A-Za-z0-9]{1,8})+)$"
 LABELERS = ("form", "name", "context")
 FEATURES = ("length", "digits", "hexadecimal", "mixed_case", "parts", "quoted")
