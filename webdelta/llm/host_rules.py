@@ -10,7 +10,7 @@ one soft rule, on a distrusted host none.
 Rows with a null text count as empty texts; rows with a null host share one
 unnamed host; repeated rows are judged each by itself.  An empty table gives
 an empty result.  Input columns are carried through untouched, except that
-``judge`` adds the columns named in ``COUNTS`` and ``VERDICT`` inside one
+``judge`` adds the columns of ``COUNTS_TYPE`` and ``VERDICT`` inside one
 struct column, so columns of any name may be present.
 """
 
@@ -28,7 +28,11 @@ SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 3
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
-COUNTS_TYPE = T.StructType([T.StructField(name, T.LongType()) for name in COUNTS])
+# Words in phrases repeated within the same ``STRETCH_WORDS`` words: unlike ``n_repeat_words``, their share does not
+# grow with the length of ordinary prose.
+CLOSE_REPEATS = "n_close_repeat_words"
+STRETCH_WORDS = 1000
+COUNTS_TYPE = T.StructType([T.StructField(name, T.LongType()) for name in (*COUNTS, CLOSE_REPEATS)])
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -64,9 +68,16 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     )
 
 
+def close_repeats(text: str | None) -> int:
+    """Words in repeats, counted in each stretch of ``STRETCH_WORDS`` words by itself."""
+    words = (text or "").encode().split()
+    return sum(words_in_repeats(words[i:i + STRETCH_WORDS]) for i in range(0, len(words), STRETCH_WORDS))
+
+
 @F.pandas_udf(COUNTS_TYPE)
 def count_text(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([text_counts(t) for t in texts], columns=list(COUNTS), dtype="int64")
+    rows = [(*text_counts(t), close_repeats(t)) for t in texts]
+    return pd.DataFrame(rows, columns=COUNTS_TYPE.names, dtype="int64")
 
 
 def fails_base(counts: Column) -> Column:
@@ -80,7 +91,7 @@ def soft_failures(counts: Column) -> Column:
     broken = [
         10 * counts["n_symbols"] > 3 * counts["n_words"],
         10 * counts["n_dup_lines"] > 3 * counts["n_lines"],
-        100 * counts["n_repeat_words"] > 20 * counts["n_words"],
+        100 * counts[CLOSE_REPEATS] > 20 * counts["n_words"],
         ~(counts["word_chars"] / F.greatest(counts["n_words"], F.lit(1))).between(2, 15),
     ]
     return sum((rule.cast("int") for rule in broken), F.lit(0))
