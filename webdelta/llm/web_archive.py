@@ -15,8 +15,9 @@ which bounds what is sent to every task.
 Each attempt at a write task makes files of its own names, and only files of
 successful attempts get into the table of captures, so lost executors leave at
 worst an unused file.  A null page is an empty payload and a null URL has the
-key ``)/``.  Repeated rows become records of their own.  An empty table gives
-an empty archive.
+key ``)/``.  Repeated rows and rows without an id become records of their own;
+the latter get a random record id and are never revisits.  An empty table
+gives an empty archive.
 """
 
 from __future__ import annotations
@@ -56,16 +57,24 @@ def url_key(url: Column) -> Column:
     return F.coalesce(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), path), F.lit(")/"))
 
 
-def _record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.UUID(int=page_id & (1 << 64) - 1)}>"
+def _record_id(page_id: int | None) -> str:
+    return f"<urn:uuid:{uuid.uuid4() if page_id is None else uuid.UUID(int=page_id & (1 << 64) - 1)}>"
 
 
-def _page_id(record_id: str) -> int:
+def _page_id(record_id: str) -> int | None:
     value = uuid.UUID(record_id.strip("<>").removeprefix("urn:uuid:")).int
+    if value >> 64:  # a random id
+        return None
     return value - (1 << 64) if value >> 63 else value
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _frame(rows: list[tuple], fields: str) -> pd.DataFrame:
+    """Rows of a schema such as ``CAPTURE``; ids stay whole numbers beside nulls."""
+    frame = pd.DataFrame(rows, columns=[field.split()[0] for field in fields.split(", ")], dtype=object)
+    return frame.astype({name: "Int64" for name in ("page_id", "refers_to") if name in frame})
+
+
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record; with ``refers_to`` a revisit, whose payload is left out."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     revisit = refers_to is not None
@@ -101,10 +110,11 @@ def parse_record(record: bytes) -> tuple:
 def _with_revisits(pages: DataFrame) -> DataFrame:
     """Add ``refers_to``, the page that carries an equal payload; null where the page carries its own."""
     payload = F.coalesce("html", F.lit(""))
-    sums = pages.where(F.octet_length(payload) >= REVISIT_BYTES).select("page_id", F.sha1(payload).alias("digest"))
+    pages = pages.withColumn("digest", F.sha1(payload))
+    sums = pages.where((F.octet_length(payload) >= REVISIT_BYTES) & F.col("page_id").isNotNull()).select("page_id", "digest")
     carriers = sums.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = sums.join(carriers, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    return pages.join(revisits, "page_id", "left")
+    revisits = sums.join(carriers, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    return pages.join(revisits, ["page_id", "digest"], "left")
 
 
 def write_archive(pages: DataFrame, folder: str) -> DataFrame:
@@ -125,7 +135,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
                     if out is None:
                         name = f"{uuid.uuid4().hex}.warc.gz"
                         out, at = system.open_output_stream(f"{root}/{name}", compression=None), 0
-                    refers_to = None if pd.isna(refers_to) else int(refers_to)
+                    page_id, refers_to = (None if pd.isna(value) else int(value) for value in (page_id, refers_to))
                     data = gzip.compress(record_bytes(page_id, url, (html or "").encode(), refers_to, date), 6, mtime=0)
                     out.write(data)
                     rows.append((key, page_id, name, at, len(data)))
@@ -133,13 +143,14 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
                     if at >= ARCHIVE_BYTES:
                         out.close()
                         out = None
-                yield pd.DataFrame(rows, columns=["key", "page_id", "file", "offset", "length"])
+                yield _frame(rows, CAPTURE)
         finally:
             if out is not None:
                 out.close()
 
-    rows = _with_revisits(pages.where("page_id is not null").select("page_id", "url", "html"))
-    ready = rows.select(url_key(F.col("url")).alias("key"), "page_id", "url", "html", F.col("refers_to").cast("string"))
+    rows = _with_revisits(pages.select("page_id", "url", "html"))
+    ready = rows.select(url_key(F.col("url")).alias("key"), F.col("page_id").cast("string"), "url", "html",
+                        F.col("refers_to").cast("string"))
     return written(ready.mapInPandas(write, CAPTURE), "captures")
 
 
@@ -161,11 +172,12 @@ def build_index(captures: DataFrame) -> DataFrame:
             yield block(rest, number)
 
     def block(lines: list[list], number: int) -> pd.DataFrame:
-        data = zlib.compress("\n".join(json.dumps(line[:5]) for line in lines).encode())
+        data = zlib.compress("\n".join(json.dumps([line[0], None if pd.isna(line[1]) else int(line[1]), *line[2:5]]) for line in lines).encode())
         return pd.DataFrame({"block": [(lines[0][5] << 32) + number], "first_key": [lines[0][0]],
                              "last_key": [lines[-1][0]], "lines": [data]})
 
     ordered = captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id", "file", "offset")
+    ordered = ordered.withColumn("page_id", F.col("page_id").cast("string"))  # ids beside nulls would become fractions
     return written(ordered.withColumn("part", F.spark_partition_id()).mapInPandas(
         pack, "block long, first_key string, last_key string, lines binary"), "capture-index")
 
@@ -188,9 +200,8 @@ def find_captures(index: DataFrame, keys: DataFrame) -> DataFrame:
             for lines, keys in zip(frame["lines"], frame["keys"]):
                 captures = [json.loads(line) for line in zlib.decompress(lines).decode().split("\n")]
                 place = [c[0].encode() for c in captures]
-                yield pd.DataFrame([captures[i] for key in keys for i in range(
-                    bisect_left(place, key.encode()), bisect_right(place, key.encode()))],
-                    columns=["key", "page_id", "file", "offset", "length"])
+                yield _frame([captures[i] for key in keys for i in range(
+                    bisect_left(place, key.encode()), bisect_right(place, key.encode()))], CAPTURE)
 
     asked = keys.select("key").distinct().mapInPandas(blocks_of, "block long, key string")
     return (asked.groupBy("block").agg(F.collect_set("key").alias("keys")).join(index.select("block", "lines"), "block")
@@ -216,13 +227,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                     start, data = offset, source.read_at(max(length, READ_AT_ONCE), offset)
                 rows.append(parse_record(gzip.decompress(data[offset - start:offset - start + length])))
                 if len(rows) == 500:
-                    yield records(rows)
+                    yield _frame(rows, RECORD)
                     rows = []
-            yield records(rows)
-
-    def records(rows: list[tuple]) -> pd.DataFrame:
-        frame = pd.DataFrame(rows, columns=[field.split()[0] for field in RECORD.split(", ")])
-        return frame.astype({"refers_to": "Int64"})
+            yield _frame(rows, RECORD)
 
     return (captures.select("file", "offset", "length").repartitionByRange("file", "offset")
             .sortWithinPartitions("file", "offset").mapInPandas(read, RECORD))
