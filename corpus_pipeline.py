@@ -33,10 +33,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark, also those without an id."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    leaked = benchmark_overlap.benchmark_matches(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    keyed = written(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    matches = benchmark_overlap.benchmark_matches(keyed.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    leaked = matches.select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(leaked, "_row", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

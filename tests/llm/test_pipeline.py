@@ -15,5 +15,13 @@ def test_every_stage_takes_effect(spark, sf001):
     assert mixed.where("text rlike '[0-9]@mail[0-9]'").isEmpty()
 
 
+def test_leaks_without_an_id_are_dropped(spark, tmp_path):
+    item = "Which of these made-up rivers is the longest, and through how many towns does it flow?"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"See: {item}"), (None, "clean"), (3, item), (4, "fine")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert {r["text"] for r in kept.collect()} == {"clean", "fine"}
+
+
 def test_pipeline_takes_odd_documents(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
