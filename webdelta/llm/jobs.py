@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webdelta.llm import (
-    benchmark_overlap, host_rules, html_text, license_scan, personal_data, repeated_passages, simhash,
+    benchmark_overlap, collocations, host_rules, html_text, license_scan, personal_data, repeated_passages, simhash,
     source_mix, toxicity, web_archive,
 )
 from webdelta.llm.storage import written
@@ -98,3 +98,8 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that an earlier place already has."""
     docs = _table(spark, data_dir, "documents")
     return repeated_passages.remove_repeated_passages(docs).drop("kept_text")
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word sequences of each language that occur together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
