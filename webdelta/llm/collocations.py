@@ -22,8 +22,11 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from webdelta.llm.storage import written
 
@@ -32,7 +35,10 @@ LEAST_COUNT = 10
 COVERED_PERCENT = 50
 TOP = 2000
 CHUNK_WORDS = 32
-HELD_KEYS = 200_000
+HELD_CHUNKS = 100_000
+ROWS_AT_ONCE = 1000
+BYTES_AT_ONCE = 8 << 20
+BUCKET_BYTES = 16 << 20
 
 # Upper-case ASCII is folded by bytes.lower(); pieces end at these characters. 0xFF never occurs in UTF-8.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -54,54 +60,133 @@ def chunks_of(text: str | None, overlap: int, chunk_words: int = CHUNK_WORDS) ->
         yield b" ".join(words[start:end + overlap]).replace(BREAK, b"\n").decode()
 
 
-def _summed(entries: Iterator[tuple[str, str, int]], key: str) -> Iterator[pd.DataFrame]:
-    """Add up (lang, key, times) in memory of bounded size; what is left to add is for Spark."""
-    held = defaultdict(int)
-
-    def rows() -> pd.DataFrame:
-        langs, keys = zip(*held)
-        return pd.DataFrame({"lang": langs, key: keys, "times": np.fromiter(held.values(), np.int64, len(held))})
-
-    for lang, value, times in entries:
-        held[lang, value] += times
-        if len(held) >= HELD_KEYS:
-            yield rows()
-            held.clear()
-    if held:
-        yield rows()
-
-
 def chunk_dictionary(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     """Distinct chunks (lang, chunk) of all texts with their frequency ``times``."""
 
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from _summed(((lang, chunk, 1) for frame in frames for lang, text in zip(frame["lang"], frame["text"])
-                            for chunk in chunks_of(text, longest - 1)), "chunk")
+        held = defaultdict(int)
+        for frame in frames:
+            for lang, text in zip(frame["lang"], frame["text"]):
+                for chunk in chunks_of(text, longest - 1):
+                    held[lang, chunk] += 1
+            if len(held) >= HELD_CHUNKS:
+                yield pd.DataFrame([(*key, times) for key, times in held.items()], columns=["lang", "chunk", "times"])
+                held.clear()
+        if held:
+            yield pd.DataFrame([(*key, times) for key, times in held.items()], columns=["lang", "chunk", "times"])
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     return (texts.mapInPandas(parse, "lang string, chunk string, times long")
             .groupBy("lang", "chunk").agg(F.sum("times").alias("times")))
 
 
-def phrase_counts(dictionary: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """Occurrences ``times`` of every phrase of up to ``longest`` words; the empty phrase counts all words."""
+def _text(value: str) -> pa.Scalar:
+    return pa.scalar(value, pa.large_string())
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, words.to_pylist()), dtype=np.uint64, count=len(words))
 
-    def phrases(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str, int]]:
+
+def _counted_phrases(chunks: pa.Table, longest: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Distinct phrases of the chunks as (keys, times, hashes), one word longer each time.
+
+    A key is the language, a line feed and the phrase.  The first keys have no
+    words and count all words of their language.  Words are numbered within the
+    batch, so phrases are compared as numbers and spelt out once.
+    """
+    texts = chunks["chunk"].combine_chunks().cast(pa.large_string())
+    words = pc.split_pattern(texts, " ")
+    sizes = pc.list_value_length(words).to_numpy()
+    coded = words.flatten().dictionary_encode()
+    word, vocabulary = coded.indices.to_numpy(), coded.dictionary
+    stop = pc.index(vocabulary, _text("\n")).as_py()
+    starts = word != stop
+    for k in range(1, longest):
+        starts[np.cumsum(sizes) - k] = False
+    at = np.flatnonzero(starts)
+    times = np.repeat(chunks["times"].to_numpy(), sizes)[at]
+    langs = chunks["lang"].combine_chunks().cast(pa.large_string()).dictionary_encode()
+    group = np.repeat(langs.indices.to_numpy(), sizes)[at].astype(np.int64)
+    keys = pc.binary_join_element_wise(langs.dictionary, _text("\n"), _text(""))
+    word_hashes, hashes = _hashes(vocabulary), _hashes(keys)
+    yield keys, np.bincount(group, times, len(keys)).astype(np.int64), hashes
+    for k in range(longest):
+        last = word[at + k]
+        alive = last != stop
+        at, times = at[alive], times[alive]
+        found, group = np.unique(group[alive] * len(vocabulary) + last[alive], return_inverse=True)
+        before, last = found // len(vocabulary), found % len(vocabulary)
+        keys = pc.binary_join_element_wise(keys.take(pa.array(before)), vocabulary.take(pa.array(last)), _text(" " if k else ""))
+        hashes = (hashes[before] ^ (hashes[before] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word_hashes[last]
+        yield keys, np.bincount(group, times, len(keys)).astype(np.int64), hashes
+
+
+def _packed(chunks: pa.Table, longest: int, buckets: int) -> pd.DataFrame:
+    """The phrases of the chunks as one compressed row per bucket of hash values."""
+    keys, times, hashes = zip(*_counted_phrases(chunks, longest))
+    bucket = ((np.concatenate(hashes) >> np.uint64(16)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    keys, times, bucket = pa.concat_arrays(keys).take(pa.array(order)), np.concatenate(times)[order], bucket[order]
+    ends = np.frombuffer(keys.buffers()[1], np.int64)[:len(keys) + 1]
+    letters = memoryview(keys.buffers()[2])
+    rows = []
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    for a, b in zip(cuts, [*cuts[1:], len(bucket)]):
+        body = np.diff(ends[a:b + 1]).tobytes() + times[a:b].tobytes() + letters[ends[a]:ends[b]]
+        rows.append((bucket[a], b - a, len(body), pa.compress(body, "zstd", asbytes=True)))
+    return pd.DataFrame(rows, columns=["bucket", "n", "size", "body"])
+
+
+def _unpacked(n: int, size: int, body: bytes) -> pa.Table:
+    body = pa.decompress(body, size, "zstd")
+    ends = np.concatenate([[0], np.cumsum(np.frombuffer(body, np.int64, n))])
+    keys = pa.LargeStringArray.from_buffers(n, pa.py_buffer(ends), body.slice(16 * n))
+    return pa.table({"key": keys, "times": np.frombuffer(body, np.int64, n, 8 * n)})
+
+
+def phrase_counts(dictionary: DataFrame, buckets: int, longest: int = LONGEST, least_count: int = LEAST_COUNT) -> DataFrame:
+    """Phrases of up to ``longest`` words that occur ``least_count`` times or more, with their count ``times``.
+
+    The empty phrase of a language counts all its words.  Phrases travel in
+    compressed lists, one for each batch of chunks and bucket.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                held.append(batch.slice(start, ROWS_AT_ONCE))
+                size += pc.sum(pc.binary_length(held[-1]["chunk"])).as_py()
+                if size >= BYTES_AT_ONCE:
+                    yield _packed(pa.Table.from_batches(held), longest, buckets)
+                    held, size = [], 0
+        if size:
+            yield _packed(pa.Table.from_batches(held), longest, buckets)
+
+    def merged(held: list[pa.Table]) -> pd.DataFrame:
+        sums = pa.concat_tables(held).group_by("key", use_threads=False).aggregate([("times", "sum")])
+        wanted = pc.or_(pc.greater_equal(sums["times_sum"], least_count), pc.ends_with(sums["key"], "\n"))
+        sums = sums.filter(wanted)
+        parts = [key.rpartition("\n") for key in sums["key"].to_pylist()]
+        return pd.DataFrame({"lang": [p[0] for p in parts], "phrase": [p[2] for p in parts], "times": sums["times_sum"].to_numpy()})
+
+    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        open_bucket, held = None, []
         for frame in frames:
-            for lang, chunk, times in zip(frame["lang"], frame["chunk"], frame["times"].tolist()):
-                words, n_words = chunk.split(" "), 0
-                for window in zip(*(words[k:] for k in range(longest))):
-                    phrase = None
-                    for word in window:
-                        if word == "\n":
-                            break
-                        phrase = word if phrase is None else phrase + " " + word
-                        yield lang, phrase, times
-                    n_words += phrase is not None
-                yield lang, "", n_words * times
-
-    return (dictionary.mapInPandas(lambda frames: _summed(phrases(frames), "phrase"), "lang string, phrase string, times long")
-            .groupBy("lang", "phrase").agg(F.sum("times").alias("times")))
+            for bucket, n, size, body in frame.itertuples(index=False):
+                if held and bucket != open_bucket:
+                    yield merged(held)
+                    held = []
+                open_bucket = bucket
+                held.append(_unpacked(n, size, body))
+        if held:
+            yield merged(held)
+
+    packed = dictionary.mapInArrow(
+        lambda batches: (pa.RecordBatch.from_pandas(frame) for frame in pack(batches)), "bucket long, n long, size long, body binary")
+    return (packed.repartition("bucket").sortWithinPartitions("bucket")
+            .mapInPandas(merge, "lang string, phrase string, times long"))
 
 
 def _part(start, length):
@@ -142,8 +227,8 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least_count: int = LEA
     the occurrences may lie in one longer phrase.  ``n`` is the number of words
     of the language.
     """
-    counts = phrase_counts(written(chunk_dictionary(docs, longest), "chunk-dictionary"), longest)
-    counts = written(counts.where((F.col("times") >= least_count) | (F.col("phrase") == "")), "phrase-counts")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = written(phrase_counts(chunk_dictionary(docs, longest), size // BUCKET_BYTES + 16, longest, least_count), "phrase-counts")
     candidates = (counts.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
                   .select("lang", "phrase", "words", F.col("times").alias("a")))
     inside = F.coalesce(100 * F.col("longer") >= covered_percent * F.col("a"), F.lit(False))
