@@ -34,6 +34,7 @@ LONGEST = 3
 LEAST_COUNT = 10
 COVERED_PERCENT = 50
 TOP = 2000
+PARTS = 64
 CHUNK_WORDS = 32
 HELD_CHUNKS = 100_000
 ROWS_AT_ONCE = 1000
@@ -216,6 +217,15 @@ def _covered(candidates: DataFrame) -> DataFrame:
             .groupBy("lang", _part(F.col("start"), F.col("length")).alias("phrase")).agg(F.max("a").alias("longer")))
 
 
+def _best(scored: DataFrame, top: int) -> DataFrame:
+    """The ``top`` phrases of each language with their ``rank``; a large language is thinned out in parts first."""
+    order = F.desc("score"), F.desc("a"), "phrase"
+    within = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    parts = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    best = parts.withColumn("rank", within("lang", "part")).where(F.col("rank") <= top)
+    return best.withColumn("rank", within("lang").cast("long")).where(F.col("rank") <= top)
+
+
 def collocations(docs: DataFrame, longest: int = LONGEST, least_count: int = LEAST_COUNT,
                  covered_percent: int = COVERED_PERCENT, top: int = TOP) -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words of each language, best first.
@@ -232,8 +242,6 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least_count: int = LEA
     candidates = (counts.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
                   .select("lang", "phrase", "words", F.col("times").alias("a")))
     inside = F.coalesce(100 * F.col("longer") >= covered_percent * F.col("a"), F.lit(False))
-    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = (_weakest_cuts(candidates, counts).join(_covered(candidates), ["lang", "phrase"], "left").where(~inside)
-              .withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top))
+    scored = _weakest_cuts(candidates, counts).join(_covered(candidates), ["lang", "phrase"], "left").where(~inside)
     total = counts.where("phrase = ''").select("lang", F.col("times").alias("n"))
-    return ranked.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    return _best(scored, top).join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webdelta.llm import (
-    benchmark_overlap, collocations, host_rules, html_text, license_scan, personal_data, repeated_passages, simhash,
-    source_mix, toxicity, web_archive,
+    benchmark_overlap, collocations, host_rules, html_text, license_scan, personal_data, quality_rules, repeated_passages,
+    simhash, source_mix, toxicity, web_archive,
 )
 from webdelta.llm.storage import written
 from webdelta.session import scratch_path
@@ -103,3 +103,13 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word sequences of each language that occur together most."""
     return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from four fifths of the labelled ids."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    ensemble = quality_rules.learn(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return (quality_rules.score_texts(docs, ensemble)
+            .select("doc_id", held_out.alias("held_out"), "score",
+                    (F.col("score") >= quality_rules.THRESHOLD).cast("int").alias("predicted")))
