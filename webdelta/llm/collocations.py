@@ -38,8 +38,9 @@ PARTS = 64
 CHUNK_WORDS = 32
 HELD_CHUNKS = 100_000
 ROWS_AT_ONCE = 1000
-BYTES_AT_ONCE = 8 << 20
-BUCKET_BYTES = 16 << 20
+BYTES_AT_ONCE = 6 << 20
+BUCKET_BYTES = 12 << 20
+MOST_TASKS = 50_000
 
 # Upper-case ASCII is folded by bytes.lower(); pieces end at these characters. 0xFF never occurs in UTF-8.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -186,7 +187,8 @@ def phrase_counts(dictionary: DataFrame, buckets: int, longest: int = LONGEST, l
 
     packed = dictionary.mapInArrow(
         lambda batches: (pa.RecordBatch.from_pandas(frame) for frame in pack(batches)), "bucket long, n long, size long, body binary")
-    return (packed.repartition("bucket").sortWithinPartitions("bucket")
+    # A few large rows per bucket while there are few buckets: then one bucket per task keeps its batches small.
+    return (packed.repartition(min(buckets, MOST_TASKS), "bucket").sortWithinPartitions("bucket")
             .mapInPandas(merge, "lang string, phrase string, times long"))
 
 
