@@ -11,8 +11,6 @@ from webdelta.functions.parsing import id_list_length, parse_id_list
 from webdelta.operators.reports import report_items, validate_responses
 from webdelta.plans.compare_jobs import compare_stored_metrics_job
 from webdelta.plans.ingest_jobs import profile_metric_table_job
-from webdelta.sources import merge
-from webdelta.sources.schemas import VISIT_LOG
 from webdelta.sources.tables import read_table
 from webdelta.streaming import jobs as streams
 
@@ -29,36 +27,6 @@ def test_stream_reads_folders_and_numbered_parts_only(spark, odd, tmp_path):
     assert counts.agg({total: "sum"}).first()[0] == 2 * hits.count()
 
 
-def test_failed_merge_is_completed_by_the_next(spark, odd, tmp_path, monkeypatch):
-    visits, table = read_table(spark, odd, "visit_log"), str(tmp_path / "visits")
-    by_id = dict(keys=["version", "visit_id"], order_col="loaded_at", partition_cols=["version"])
-    merge.merge_latest(spark, visits, table, **by_id)
-    want = spark_rows(merge.read_merged(spark, table, VISIT_LOG))
-
-    def fails(spark, path, schema, parts):
-        for folder in (tmp_path / "visits").glob("version=*"):
-            shutil.rmtree(folder)  # as Spark does before it moves the new partition in
-        raise OSError("lost")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(merge, "_move_in", fails)
-        with pytest.raises(OSError):
-            merge.merge_latest(spark, visits, table, **by_id)
-    merge.merge_latest(spark, visits.limit(5), table, **by_id)
-    assert_same(spark_rows(merge.read_merged(spark, table, VISIT_LOG)), want, "after failure")
-    assert not os.path.exists(merge.staging_path(table))
-
-
-def test_merge_reads_touched_partitions_only(spark, tmp_path):
-    rows = spark.range(100).selectExpr("id", "'v1' as version", f"id as {merge.BUCKET_COL}")
-    rows.write.partitionBy("version", merge.BUCKET_COL).parquet(str(tmp_path / "t"))
-    touched = rows.where(f"{merge.BUCKET_COL} < 2").collect()
-    read = spark.read.parquet(str(tmp_path / "t")).where(merge._in_partitions(touched, ["version"]))
-    assert len(read.inputFiles()) >= 2 and read.count() == 2
-    plan = read._jdf.queryExecution().executedPlan().toString()
-    assert merge.BUCKET_COL in plan.split("PartitionFilters:")[1].split("PushedFilters")[0]
-
-
 def test_profile_describes_the_stored_columns(spark, odd, tmp_path):
     changed = read_table(spark, odd, "page_stats").drop("sessions").selectExpr("*", "1 as dwell_time")
     changed.write.parquet(str(tmp_path / "page_stats.parquet"))

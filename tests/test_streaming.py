@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from webdelta.plans.sql import reference_sql
-from webdelta.sources.merge import merge_latest, read_merged
+from webdelta.operators.visits import latest_visits
+from webdelta.sources.runs import append_run, read_runs
 from webdelta.sources.schemas import VISIT_LOG
 from webdelta.sources.tables import read_table
 from webdelta.streaming import jobs
@@ -89,12 +90,12 @@ def test_merge_is_idempotent_and_order_free(spark, tmp_path):
     late = visits.where(visits.loaded_at >= cut)
     forward, backward = str(tmp_path / "forward"), str(tmp_path / "backward")
     for load in (early, late, late):
-        merge_latest(spark, load, forward, ["version", "visit_id"], "loaded_at", ["version"])
+        append_run(load, forward, latest_visits)
     for load in (late, visits, early):
-        merge_latest(spark, load, backward, ["version", "visit_id"], "loaded_at", ["version"])
+        append_run(load, backward, latest_visits)
     want = duck_rows(duck(odd), SQL["upsert_visits"])
-    assert_same(spark_rows(read_merged(spark, forward, VISIT_LOG)), want, "forward")
-    assert_same(spark_rows(read_merged(spark, backward, VISIT_LOG)), want, "backward")
+    assert_same(spark_rows(read_runs(spark, forward, VISIT_LOG, latest_visits)), want, "forward")
+    assert_same(spark_rows(read_runs(spark, backward, VISIT_LOG, latest_visits)), want, "backward")
 
 
 @pytest.mark.parametrize("name,table,runner", [
@@ -129,3 +130,29 @@ def test_report_stream_ignores_redelivered_files(spark, tmp_path):
     result = jobs.stream_report_validation(spark, str(source), home)
     batch = validate_responses(read_table(spark, odd, "report_log")).drop("body")
     assert_same(spark_rows(result), spark_rows(batch), "redelivered")
+
+
+def test_running_totals_are_a_plain_table_after_every_batch(spark, tmp_path, monkeypatch):
+    odd = os.path.join(data_root(), "odd")
+    source, home = tmp_path / "source", tmp_path / "home"
+    source.mkdir()
+    split_table(odd, "hit_log", str(source), 10, seed=2)
+    seen, caught_up = [], jobs.run_until_caught_up
+
+    def watched(stream, checkpoint, handler):
+        def write(batch, batch_id):
+            handler(batch, batch_id)
+            table = spark.read.parquet(str(home / "url_hit_counts"))
+            seen.append((table.agg({"hits": "sum"}).first()[0], sum(len(f) for _, _, f in os.walk(home / "url_hit_counts-sums"))))
+        caught_up(stream, checkpoint, write)
+
+    monkeypatch.setattr(jobs, "run_until_caught_up", watched)
+    spark.conf.set("spark.webdelta.streamMaxFilesPerTrigger", "1")
+    try:
+        result = jobs.stream_url_hit_counts(spark, str(source), str(home))
+    finally:
+        spark.conf.unset("spark.webdelta.streamMaxFilesPerTrigger")
+    sizes = [pq.read_metadata(p).num_rows for p in sorted(source.iterdir())]
+    assert len(seen) == 10 and seen[-1][0] == sum(sizes) and all(a[0] < b[0] for a, b in zip(seen, seen[1:]))
+    assert seen[-1][1] <= 9 * 4  # nine runs of one data file, its checksum, and the completion mark with its own
+    assert_same(spark_rows(result), duck_rows(duck(odd), SQL["stream_url_hit_counts"]), "url hits")

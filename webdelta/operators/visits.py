@@ -110,6 +110,11 @@ def latest_state(rows: DataFrame, keys: list[str], order_col: str) -> DataFrame:
             .select(*rows.columns))
 
 
+def latest_visits(visits: DataFrame) -> DataFrame:
+    """The latest exported state of each visit."""
+    return latest_state(visits, ["version", "visit_id"], "loaded_at")
+
+
 def dedupe_hits(hits: DataFrame) -> DataFrame:
     """Each hit once; repeated deliveries are equal in all columns, so plain hash aggregation removes them."""
     return hits.distinct()

@@ -9,9 +9,9 @@ from webdelta.operators import profile, visits as vis
 from webdelta.session import join_path, output_dir
 from webdelta.plans.settings import settings_for
 from webdelta.sources.exports import read_exports
-from webdelta.sources.merge import merge_latest, read_merged
+from webdelta.sources.runs import append_run, read_runs
 from webdelta.sources.schemas import VISIT_LOG
-from webdelta.sources.sinks import write_and_read, write_json_lines, write_table
+from webdelta.sources.sinks import replace_versions, write_and_read, write_json_lines, write_table
 from webdelta.sources.tables import read_table, table_path
 
 # Columns a page-level dashboard needs: page and version keys, sessions and
@@ -24,7 +24,7 @@ def ingest_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark)
     raw = read_table(spark, data_dir, "visit_log")
     clean = vis.clean_visits(raw)
-    written = write_and_read(spark, clean, join_path(out, "visits"), partition_by=["version"])
+    written = replace_versions(clean, join_path(out, "visits"))
     write_table(raw.where(vis.has_unparsed_list()), join_path(out, "visits_quarantine"))
     return written
 
@@ -32,32 +32,27 @@ def ingest_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits with a page-view flag, written per version."""
     clean = vis.clean_hits(read_table(spark, data_dir, "hit_log"))
-    return write_and_read(spark, clean, join_path(output_dir(spark), "hits"),
-                          partition_by=["version"])
+    return replace_versions(clean, join_path(output_dir(spark), "hits"))
 
 
 def import_version_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add exports kept one file per version to the common visits and hits tables.
 
-    Only the partitions of the imported versions are replaced.
+    Exactly the imported versions are replaced, also by exports without rows.
     """
     versions = list(settings_for(spark).import_versions)
     visits = vis.clean_visits(read_exports(spark, data_dir, "visit_log", versions))
     hits = vis.clean_hits(read_exports(spark, data_dir, "hit_log", versions))
-    for df, name in ((hits, "hits"), (visits, "visits")):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version")
-         .parquet(join_path(output_dir(spark), name)))
-    table = spark.read.schema(visits.schema).parquet(join_path(output_dir(spark), "visits"))
-    return (table.where(F.col("version").isin(versions)).select(*visits.columns)
-            .drop("client_id", "loaded_at"))  # not exported per version
+    replace_versions(hits, join_path(output_dir(spark), "hits"), versions)
+    written = replace_versions(visits, join_path(output_dir(spark), "visits"), versions)
+    return written.drop("client_id", "loaded_at")  # not exported per version
 
 
 def upsert_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the visit export into the latest-state visits table and return the table."""
     path = join_path(output_dir(spark), "visits_latest")
-    merge_latest(spark, read_table(spark, data_dir, "visit_log"), path,
-                 keys=["version", "visit_id"], order_col="loaded_at", partition_cols=["version"])
-    return read_merged(spark, path, VISIT_LOG)
+    append_run(read_table(spark, data_dir, "visit_log"), path, vis.latest_visits)
+    return read_runs(spark, path, VISIT_LOG, vis.latest_visits)
 
 
 def dedupe_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:

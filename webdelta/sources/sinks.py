@@ -31,6 +31,23 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def replace_versions(df: DataFrame, path: str, versions: list[str] | None = None) -> DataFrame:
+    """Replace the given site versions in a table partitioned by version, and read them back.
+
+    Other versions stay.  ``versions`` defaults to those with rows in ``df``;
+    a version that is named but has no rows ends up empty.
+    """
+    if versions is None:
+        versions = [row[0] for row in df.select("version").distinct().collect()]
+    for version in versions:  # few: each is one release of the site
+        (df.where(F.col("version") == version).drop("version").write.mode("overwrite")
+         .parquet(f"{path}/version={version}"))
+    if not versions:
+        return df.limit(0)
+    return (df.sparkSession.read.schema(df.schema).option("basePath", path)
+            .parquet(*[f"{path}/version={version}" for version in versions]).select(*df.columns))
+
+
 def json_record(df: DataFrame) -> Column:
     """One JSON object per row, one member per column in column order; NULL is written as null."""
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})

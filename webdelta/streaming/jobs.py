@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql import types as T
 
 from webdelta.functions.parsing import id_list_length, parse_duration, parse_id_list
 from webdelta.operators.reports import validate_responses
+from webdelta.operators.visits import latest_visits
 from webdelta.session import join_path, output_dir
 from webdelta.sources.frames import empty_frame
-from webdelta.sources.merge import merge_latest, read_merged
+from webdelta.sources.runs import append_run, read_runs
 from webdelta.sources.schemas import VISIT_LOG
-from webdelta.sources.tables import delete_own_path, path_exists, read_stream
+from webdelta.sources.tables import path_exists, read_stream
 
 BATCH_COL = "batch"
 VALIDATION_COLUMNS = ["report_id", "kind", "is_valid", "has_analysis", "n_items"]
@@ -36,19 +38,6 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, handler) -> None:
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def staged_batch(spark: SparkSession, batch: DataFrame, folder_root: str, batch_id: int):
-    """Write a micro-batch's rows to a staging folder and return (rows read back, folder).
-
-    A micro-batch and its session run without adaptive execution.  Reading
-    the written rows through the application's own session gives the merge
-    an ordinary batch plan (partition coalescing, skew splitting) and keeps a
-    replay of the batch cheap.
-    """
-    folder = join_path(folder_root, f"batch={batch_id}")
-    batch.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(batch.schema).parquet(folder), folder
-
-
 def _write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows into its own partition; a replay overwrites it."""
     df.write.mode("overwrite").parquet(join_path(table, f"{BATCH_COL}={batch_id}"))
@@ -71,20 +60,12 @@ def hour_start(ts: Column) -> Column:
 
 def stream_visit_upsert(spark: SparkSession, source_dir: str, home: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep a table with the latest exported state of each visit, merging each micro-batch."""
+    """Keep a table with the latest exported state of each visit; each micro-batch writes only its own visits."""
     table = join_path(home, "visits_latest")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows, folder = staged_batch(spark, batch, join_path(home, "staging"), batch_id)
-        merge_latest(spark, rows, table, keys=["version", "visit_id"],
-                     order_col="loaded_at", partition_cols=["version"])
-        delete_own_path(spark, folder)
-
     run_until_caught_up(read_stream(spark, source_dir, "visit_log", max_files_per_trigger),
-                        join_path(home, "checkpoint"), merge)
-    if not path_exists(spark, table):
-        return empty_frame(spark, VISIT_LOG)
-    return read_merged(spark, table, VISIT_LOG)
+                        join_path(home, "checkpoint"),
+                        lambda batch, batch_id: append_run(adaptive(batch), table, latest_visits, batch_id))
+    return read_runs(spark, table, VISIT_LOG, latest_visits)
 
 
 def stream_visit_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,35 +75,43 @@ def stream_visit_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- running aggregates
 
+def adaptive(batch: DataFrame) -> DataFrame:
+    """Turn on adaptive execution for a micro-batch; streams turn it off, but few, sizeable files need it."""
+    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+    return batch
+
+
 def running_sums(spark: SparkSession, stream: DataFrame, keys: list[str], sums: dict[str, Column],
-                 home: str, name: str) -> DataFrame:
-    """Sums per key over everything the stream has delivered, without streaming state.
+                 home: str, name: str, result: Callable[[DataFrame], DataFrame] = lambda totals: totals) -> DataFrame:
+    """Sums per key over everything the stream has delivered, as a plain table after every micro-batch.
 
-    Each micro-batch writes its own sums to its own partition, which a replay
-    overwrites; reading adds the partitions up.
+    Each micro-batch adds its own sums as a run of changes, which a replay
+    replaces.  Then ``result`` of the totals is written to the folder ``name``
+    in ``home``, where any reader finds it.
     """
-    table = join_path(home, f"{name}-sums")
+    runs, table = join_path(home, f"{name}-sums"), join_path(home, name)
     sum_batch = lambda rows: rows.groupBy(*keys).agg(*[total.alias(out) for out, total in sums.items()])
+    schema = sum_batch(stream).schema
+    add_up = lambda parts: parts.groupBy(*keys).agg(*[F.sum(out).alias(out) for out in sums])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")  # streams turn it off; few, sizeable files need it
-        _write_batch_partition(sum_batch(batch), table, batch_id)
+        append_run(sum_batch(adaptive(batch)), runs, add_up, batch_id)
+        result(read_runs(spark, runs, schema, add_up)).write.mode("overwrite").parquet(table)
 
     run_until_caught_up(stream, join_path(home, f"{name}-progress"), write)
-    return (_read_batches(spark, table, sum_batch(stream).schema).groupBy(*keys)
-            .agg(*[F.sum(out).alias(out) for out in sums]))
+    return _read_batches(spark, table, result(empty_frame(spark, schema)).schema)
 
 
 def stream_visit_totals(spark: SparkSession, source_dir: str, home: str) -> DataFrame:
     """Per-version visit totals maintained from the visit stream."""
-    totals = running_sums(spark, read_stream(spark, source_dir, "visit_log"), ["version"], {
+    return running_sums(spark, read_stream(spark, source_dir, "visit_log"), ["version"], {
         "total_visits": F.count(F.lit(1)),
         "new_users": F.coalesce(F.sum("is_new_user"), F.lit(0)).cast("long"),
         "visits_depth_1": F.count_if(id_list_length("watch_ids") == 1),
-        "duration_total": F.coalesce(F.sum(parse_duration("duration_sec")), F.lit(0.0))}, home, "visit_totals")
-    return totals.select("version", "total_visits", "new_users", "visits_depth_1",
-                         (F.col("total_visits") - F.col("visits_depth_1")).alias("visits_depth_2plus"),
-                         "duration_total")
+        "duration_total": F.coalesce(F.sum(parse_duration("duration_sec")), F.lit(0.0))},
+        home, "visit_totals", lambda totals: totals.select(
+            "version", "total_visits", "new_users", "visits_depth_1",
+            (F.col("total_visits") - F.col("visits_depth_1")).alias("visits_depth_2plus"), "duration_total"))
 
 
 def stream_visit_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,10 +134,9 @@ def stream_hourly_hits(spark: SparkSession, source_dir: str, home: str) -> DataF
     """Hits and distinct users per hour of hit time; late rows count in their own hour."""
     hits = (read_stream(spark, source_dir, "hit_log").where(F.col("hit_ts").isNotNull())
             .withColumn("hour_start", hour_start(F.col("hit_ts"))))
-    per_client = running_sums(spark, hits, ["version", "hour_start", "client_id"],
-                              {"hits": F.count(F.lit(1))}, home, "hourly_hits")
-    return per_client.groupBy("version", "hour_start").agg(
-        F.sum("hits").alias("hits"), F.count("client_id").alias("users"))
+    return running_sums(spark, hits, ["version", "hour_start", "client_id"], {"hits": F.count(F.lit(1))},
+                        home, "hourly_hits", lambda per_client: per_client.groupBy("version", "hour_start").agg(
+                            F.sum("hits").alias("hits"), F.count("client_id").alias("users")))
 
 
 def stream_hourly_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +148,9 @@ def stream_goal_counts(spark: SparkSession, source_dir: str, home: str) -> DataF
     """Running goal occurrences and distinct visit exports per goal and version."""
     reached = (read_stream(spark, source_dir, "visit_log")
                .select("version", "visit_id", "loaded_at", F.explode(parse_id_list("goal_ids")).alias("goal_id")))
-    per_export = running_sums(spark, reached, ["version", "goal_id", "visit_id", "loaded_at"],
-                              {"occurrences": F.count(F.lit(1))}, home, "goal_counts")
-    return per_export.groupBy("version", "goal_id").agg(
-        F.sum("occurrences").alias("occurrences"), F.count(F.lit(1)).alias("visits"))
+    return running_sums(spark, reached, ["version", "goal_id", "visit_id", "loaded_at"], {"occurrences": F.count(F.lit(1))},
+                        home, "goal_counts", lambda per_export: per_export.groupBy("version", "goal_id").agg(
+                            F.sum("occurrences").alias("occurrences"), F.count(F.lit(1)).alias("visits")))
 
 
 def stream_goal_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
