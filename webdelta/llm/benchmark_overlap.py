@@ -351,7 +351,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
                 rows = [(ids[number], *match) for number, *match in index.value.matches([normalised(text) for text in frame["text"]])]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "edits"])
 
-        part = docs.select("doc_id", "text").where("text is not null").mapInPandas(search, f"doc_id long, {MATCH_TYPE}")
+        # Ids travel as text: beside a null, pandas would turn numbers into floats and round them.
+        texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").where("text is not null")
+        part = texts.mapInPandas(search, f"doc_id string, {MATCH_TYPE}").withColumn("doc_id", F.col("doc_id").cast("long"))
         found = part if found is None else found.unionAll(part)
     if found is None:
         return spark.createDataFrame([], f"doc_id long, {MATCH_TYPE}")

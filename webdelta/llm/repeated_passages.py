@@ -140,6 +140,8 @@ def _anchored(docs: DataFrame, buckets: int) -> DataFrame:
             fixed = np.zeros(len(first), dtype=np.uint32)
             fixed[inverse[places & 1 == 1]] = 1
             repeated = count[inverse] > 1
+            in_order = np.argsort(first)  # in the order of the texts, places differ little and compress well
+            first, fixed = first[in_order], fixed[in_order]
             yield _packed(np.concatenate([keys[first], keys[repeated]]), np.concatenate([owners[first], owners[repeated]]),
                           np.concatenate([places[first] | fixed, places[repeated]]),
                           np.repeat([0, 1], [len(first), repeated.sum()]), buckets)
@@ -170,7 +172,7 @@ def _repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
         for keys, owners, places in _batches(rolled(frames)):
             later = starts_later(keys, owners, places)
             order = np.lexsort((places, owners, keys))
-            first = order[np.flatnonzero(np.diff(keys[order], prepend=~keys[order][:1]))]
+            first = np.sort(order[np.flatnonzero(np.diff(keys[order], prepend=~keys[order][:1]))])
             yield _packed(np.concatenate([keys[first], keys[later]]), np.concatenate([owners[first], owners[later]]),
                           np.concatenate([places[first], places[later]]),
                           np.repeat([0, 1], [len(first), later.sum()]), buckets, np.uint64)
@@ -206,7 +208,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     buckets = max(16, size // BUCKET_BYTES)
 
     def with_places(places: DataFrame, name: str) -> DataFrame:
-        return texts.join(places.groupBy("doc_id").agg(F.collect_set("place").alias(name)), "doc_id", "left")
+        found = texts.join(places.groupBy("doc_id").agg(F.collect_set("place").alias(name)), "doc_id", "left")
+        # Ids travel as text: beside a null, pandas would turn numbers into floats and round them.
+        return found.withColumn("doc_id", F.col("doc_id").cast("string"))
 
     hits = _anchored(texts.where("doc_id is not null"), buckets)
     repeats = _repeated_windows(with_places(hits, "hits"), buckets)
@@ -214,13 +218,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for doc_id, text, starts in zip(frame["doc_id"], frame["text"], frame["starts"]):
+            for text, starts in zip(frame["text"], frame["starts"]):
                 words = _words(text)
                 kept = words if starts is None else without_repeats(words, np.asarray(starts, dtype=np.int64))
                 joined = b" ".join(kept)
-                rows.append((doc_id, len(words), len(words) - len(kept), hashlib.sha256(joined).hexdigest(), joined.decode()))
-            out = pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
-            yield out.astype({"doc_id": "Int64"})
+                rows.append((len(words), len(words) - len(kept), hashlib.sha256(joined).hexdigest(), joined.decode()))
+            out = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256", "kept_text"])
+            ids = [None if i is None else int(i) for i in frame["doc_id"]]
+            out.insert(0, "doc_id", pd.array(ids, dtype="Int64"))
+            yield out
 
     return with_places(repeats, "starts").mapInPandas(
         remove, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
