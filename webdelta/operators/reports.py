@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webdelta.functions.change import abs_change_pct, change_sign, severity
+from webdelta.functions.change import abs_change_pct, change_sign, goal_change_pct, metric_change_pct, severity
 from webdelta.functions.parsing import ID_TEXT, LOOSE_DECIMAL_TEXT, is_one_json_value
 from webdelta.functions.text import format_value, metric_label
 
@@ -223,7 +223,23 @@ def document_items(documents: DataFrame) -> DataFrame:
     return in_goals.union(alone).where(is_object(e)).select(
         "report_id", "item_no", (F.col("_place") + 1).alias("metric_no"), "goal_id",
         _variant_string(e, "metric").alias("metric"), _variant_number(e, "version_a").alias("version_a"),
-        _variant_number(e, "version_b").alias("version_b"))
+        _variant_number(e, "version_b").alias("version_b"), _variant_number(e, "relative_change").alias("relative_change"))
+
+
+def goal_report_drift(reports: DataFrame, stats: DataFrame, base: str = "v1", cand: str = "v2") -> DataFrame:
+    """Saved values of each goal metric beside those of ``stats`` (one row per version and goal) and their drift."""
+    valid = validate_responses(reports).where("has_analysis")
+    saved = (document_items(valid).where("metric_no > 0 and item_no > 0")
+             .join(reports.select("report_id", "created_at"), "report_id"))
+    measured = stats.where("goal_id is not null").select("version", "goal_id", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("now")) for m in ("avg_steps", "avg_duration_sec")])))
+    of = lambda version: F.max(F.when(F.col("version") == version, F.col("now")))
+    current = measured.groupBy("goal_id", "metric").agg(of(base).alias("now_a"), of(cand).alias("now_b"))
+    return saved.join(current, ["goal_id", "metric"], "left").select(
+        "report_id", "item_no", "metric_no", "created_at", "goal_id", "metric", "version_a", "version_b", "relative_change",
+        "now_a", "now_b", goal_change_pct(F.col("now_a"), F.col("now_b")).alias("now_change"),
+        metric_change_pct(F.col("version_a"), F.col("now_a")).alias("drift_a"),
+        metric_change_pct(F.col("version_b"), F.col("now_b")).alias("drift_b"))
 
 
 def grade_items(items: DataFrame, *carried: str) -> DataFrame:

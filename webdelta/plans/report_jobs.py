@@ -10,7 +10,7 @@ from webdelta.plans.compare_jobs import goal_comparison, site_comparison
 from webdelta.plans.settings import settings_for
 from webdelta.session import join_path, output_dir
 from webdelta.sources.schemas import PAGE_MEASURES
-from webdelta.sources.sinks import write_and_read, write_document
+from webdelta.sources.sinks import read_document_files, write_and_read, write_document, write_table
 from webdelta.sources.tables import read_table
 
 REPORT_FILES_CONF = "spark.webdelta.reportFiles"
@@ -85,13 +85,43 @@ def grade_report_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ``spark.webdelta.reportFiles`` names their folder: one document per file,
     pretty-printed or not, in sub-folders named ``report_id=<id>``.
     """
-    documents = spark.read.text(spark.conf.get(REPORT_FILES_CONF), wholetext=True).select(
-        F.col("report_id").cast("bigint").alias("report_id"), F.col("value").alias("body"))
+    folder_id = F.regexp_extract("_metadata.file_path", "/report_id=([0-9]+)/", 1)
+    documents = spark.read.schema("value string").text(spark.conf.get(REPORT_FILES_CONF), wholetext=True, recursiveFileLookup=True).select(
+        folder_id.try_cast("bigint").alias("report_id"), F.col("value").alias("body"))
     graded = reports.grade_items(reports.document_items(documents), "metric_no", "goal_id")
     return graded.select("report_id", "item_no", "metric_no", "goal_id", "metric", "label", "version_a", "version_b",
                          "abs_change", "sign", "severity")
 
 
+def import_report_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the metric items of saved report documents, and name every file that is broken.
+
+    ``spark.webdelta.reportFiles`` names the folder.  Items of good files go to
+    the table ``report_file_items``; name and text of all others to
+    ``report_file_quarantine``.
+    """
+    out = output_dir(spark)
+    files = read_document_files(spark, spark.conf.get(REPORT_FILES_CONF))
+    found = files.withColumn("report_id", F.col("file_name")).withColumn("kind", F.lit("file"))
+    checked = reports.validate_responses(found).join(files.select(F.col("file_name").alias("report_id"), "raw"), "report_id")
+    status = (F.when(~F.col("is_valid"), "broken").when(F.col("has_analysis"), "loaded").otherwise("no_analysis"))
+    checked = write_and_read(spark, checked.withColumn("status", status), join_path(out, "report_file_checks"))
+    items = reports.document_items(checked.where("status = 'loaded'")).withColumnRenamed("report_id", "file_name")
+    items = write_and_read(spark, items, join_path(out, "report_file_items"))
+    write_table(checked.where("status <> 'loaded'").select(F.col("report_id").alias("file_name"), "status", F.col("raw").alias("text")),
+                join_path(out, "report_file_quarantine"))
+    counts = items.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+    return (checked.select(F.col("report_id").alias("file_name"), "status").join(counts, "file_name", "left")
+            .select("file_name", "status", F.coalesce("n", F.lit(0)).cast("int").alias("items")))
+
+
+def goal_report_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the values in saved goal reports differ from those computed now."""
+    s = settings_for(spark)
+    stats = goals.goal_stats(read_table(spark, data_dir, "visit_log"))
+    return reports.goal_report_drift(read_table(spark, data_dir, "report_log"), stats, s.base, s.cand)
+
+
 def report_summary_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display rows of every saved metric report item: label, values with unit, signed change, grade."""
     return reports.summary_table(reports.grade_items(_report_items(spark, data_dir), "unit"))

@@ -16,14 +16,14 @@ import sys
 from collections.abc import Callable
 
 from webdelta.plans import (
-    compare_jobs, goal_jobs, ingest_jobs, report_jobs, site_comparison, site_jobs,
-    traffic_jobs, url_jobs,
+    compare_jobs, goal_jobs, history_jobs, ingest_jobs, journey_jobs, page_jobs, report_jobs,
+    site_comparison, site_jobs, traffic_jobs, url_jobs,
 )
 from webdelta.session import OUTPUT_DIR_CONF, build_session
 from webdelta.streaming import jobs as stream_jobs
 
 JOB_MODULES = [site_jobs, url_jobs, goal_jobs, compare_jobs, report_jobs, ingest_jobs,
-               traffic_jobs, site_comparison, stream_jobs]
+               traffic_jobs, journey_jobs, page_jobs, history_jobs, site_comparison, stream_jobs]
 
 
 def available_jobs() -> dict[str, Callable]:

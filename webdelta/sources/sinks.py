@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webdelta.sources.tables import empty_files
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
@@ -74,3 +76,13 @@ def read_report(spark: SparkSession, path: str, item_schema: str) -> DataFrame:
     doc = spark.read.schema(f"analysis array<struct<{item_schema}>>").option("multiLine", True).json(path)
     return doc.select(F.posexplode("analysis").alias("pos", "item")).select(
         (F.col("pos") + 1).cast("int").alias("item_no"), "item.*")
+
+
+def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of a folder as (file_name, body, raw); ``body`` is NULL where the bytes are not UTF-8."""
+    files = spark.read.format("binaryFile").load(folder)
+    text = F.col("content").cast("string")
+    read = files.select(F.col("_metadata.file_name").alias("file_name"), F.try_validate_utf8(text).alias("body"),
+                        F.make_valid_utf8(text).alias("raw"))
+    empty = [(name, "", "") for name in empty_files(spark, folder)]  # Spark's readers pass over them
+    return read.union(spark.createDataFrame(empty, "file_name string, body string, raw string")) if empty else read

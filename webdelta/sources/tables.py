@@ -77,12 +77,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(conf).exists(hpath))
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created itself (never an input path)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(conf).delete(hpath, True)
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the visible files in ``folder`` that have no bytes."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [f.getPath().getName() for f in files if f.isFile() and not f.getLen()]
+    return [name for name in names if not name.startswith(("_", "."))]
 
 
 def read_metric_table(spark: SparkSession, path: str,
