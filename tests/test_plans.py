@@ -11,6 +11,7 @@ import pytest
 from webdelta.plans import (
     compare_jobs, goal_jobs, report_jobs, site_jobs, traffic_jobs, url_jobs,
 )
+from webdelta.functions.parsing import literal_prefixes, site_match_filter
 from tests.conftest import data_root
 
 # Jobs whose plan is read (not run) here; writing jobs are left out.
@@ -88,7 +89,37 @@ def test_url_metrics_use_one_aggregation_not_a_join(spark, sf):
 
 def test_site_filter_reaches_the_scan(spark, sf):
     plan = plan_of(url_jobs.url_hit_counts_job(spark, sf))
-    assert "PushedFilters: [IsNotNull(url)]" in plan
+    pushed = plan.split("PushedFilters: ")[1].splitlines()[0]
+    assert pushed.count("StringStartsWith(url,http") == 4 and "IsNotNull(url)" in pushed
+
+
+def test_patterns_without_a_prefix_still_filter(spark):
+    rows = spark.createDataFrame([("http://a.example/x",), ("HTTP://A.example/",), (None,)], "url string")
+    for pattern, n in (("^https?://a", 1), ("(?i)^http://a", 2), (".*example", 2), ("(http|HTTP)://", 2), ("x*", 2), ("^http:(//a[.]|y)?", 1)):
+        assert rows.where(site_match_filter("url", pattern)).count() == n, pattern
+
+
+@pytest.mark.parametrize("pattern,prefixes", [
+    ("^https?://(www[.])?s[.]x", ["http://s.x", "http://www.s.x", "https://s.x", "https://www.s.x"]), ("a(b|c+)d", ["a"]),
+    ("(?i)a", []), (".a", []), ("a?", []), ("[ab]c.*", ["ac", "bc"]), ("a|", []), ("ab?c", ["abc", "ac"]), ("(", []),
+])
+def test_literal_prefixes(pattern, prefixes):
+    assert literal_prefixes(pattern) == prefixes
+
+
+def test_site_comparison_reads_the_visits_twice(spark, sf, tmp_path, monkeypatch):
+    """Every table is planned from files: count the written plans that scan the visit export."""
+    from webdelta.plans import site_comparison
+    from webdelta.plans.settings import JobSettings
+    scans, write = [], site_comparison.write_and_read
+
+    def counted(spark, df, path, **kwargs):
+        scans.append(plan_of(df).count("visit_log.parquet"))
+        return write(spark, df, path, **kwargs)
+
+    monkeypatch.setattr(site_comparison, "write_and_read", counted)
+    site_comparison.run_site_comparison(spark, sf, str(tmp_path), JobSettings())
+    assert sum(scans) == 2
 
 
 def test_top_entry_page_uses_partial_aggregates(spark, sf):

@@ -9,6 +9,11 @@ code-generated and never crosses to Python.
 
 from __future__ import annotations
 
+import functools
+import operator
+import re
+from re import _parser
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -89,10 +94,58 @@ def matches_at_start(text: str | Column, pattern: str) -> Column:
     return F.coalesce(site_match_filter(text, pattern), F.lit(False))
 
 
+def literal_prefixes(pattern: str, most: int = 32) -> list[str]:
+    """Texts with one of which every match of ``pattern`` begins; none if the pattern does not tell.
+
+    ``^https?://(www[.])?shop[.]example`` gives four: with and without ``s`` and ``www.``.
+    """
+    try:
+        tree = _parser.parse(pattern)
+    except (re.error, OverflowError):
+        return []
+    if tree.state.flags & re.IGNORECASE:
+        return []
+
+    def extended(found: list[str], nodes) -> tuple[list[str], bool]:
+        """``found`` prolonged by what the nodes spell out, and whether that is all they match."""
+        for kind, value in nodes:
+            name, whole = str(kind), True
+            if name == "AT" and str(value) in ("AT_BEGINNING", "AT_BEGINNING_STRING"):
+                longer = found
+            elif name == "LITERAL":
+                longer = [text + chr(value) for text in found]
+            elif name == "IN" and all(str(k) == "LITERAL" for k, _ in value):
+                longer = [text + chr(c) for text in found for _, c in value]
+            elif name == "SUBPATTERN" and not value[1]:
+                longer, whole = extended(found, value[3])
+            elif name == "BRANCH":
+                parts = [extended(found, branch) for branch in value[1]]
+                longer, whole = [text for own, _ in parts for text in own], all(done for _, done in parts)
+            elif name == "MAX_REPEAT" and tuple(value[:2]) == (0, 1):
+                longer, whole = extended(found, value[2])
+                longer = found + longer
+            else:
+                return found, False
+            if len(longer) > most:
+                return found, False
+            found = longer
+            if not whole:
+                return found, False
+        return found, True
+
+    prefixes = sorted(set(extended([""], tree)[0]))
+    return [] if "" in prefixes else [p for p in prefixes if not any(p != q and p.startswith(q) for q in prefixes)]
+
+
 def site_match_filter(text: str | Column, pattern: str) -> Column:
-    """Filter form of ``matches_at_start``: NULL for NULL text, so Spark infers ``IsNotNull``
-    and pushes it into the scan."""
-    return _col(text).rlike(f"^(?:{pattern})")
+    """Filter form of ``matches_at_start``: NULL for NULL text.
+
+    Scans cannot take regular expressions, but they can take the texts every
+    match begins with, and skip files and row groups by them.
+    """
+    matches = _col(text).rlike(f"^(?:{pattern})")
+    begins = [_col(text).startswith(prefix) for prefix in literal_prefixes(pattern)]
+    return functools.reduce(operator.or_, begins) & matches if begins else matches
 
 
 def floor_div(numerator: Column, denominator: int) -> Column:

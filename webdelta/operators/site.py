@@ -190,6 +190,20 @@ def goal_totals(visits: DataFrame) -> DataFrame:
     return agg.select("version", *GOAL_TOTAL_COLUMNS)
 
 
+def visit_counts(visits: DataFrame) -> DataFrame:
+    """Visit and goal measures of each version (kind ``all``), entry page (``entry``) and exit page (``exit``).
+
+    Grouping sets give all three from one scan; written once, the table serves
+    every visit metric of a site.
+    """
+    sets = [["version"], ["version", "start_url"], ["version", "end_url"]]
+    kind = (F.when(F.grouping("start_url") == 0, "entry").when(F.grouping("end_url") == 0, "exit").otherwise("all"))
+    counted = (visit_measures(visits, ["version", "start_url", "end_url"])
+               .groupingSets([[F.col(c) for c in group] for group in sets], "version", "start_url", "end_url")
+               .agg(kind.alias("kind"), *visit_measure_aggs(), *goal_total_aggs()))
+    return counted.withColumn("url", F.coalesce("start_url", "end_url")).drop("start_url", "end_url")
+
+
 def entry_exit_leaders(visits: DataFrame) -> DataFrame:
     """Most frequent entry page and exit page per version, from one aggregation.
 
@@ -199,7 +213,11 @@ def entry_exit_leaders(visits: DataFrame) -> DataFrame:
     ends = visits.select("version", F.inline(F.array(
         F.struct(F.lit("entry").alias("kind"), url_or_unknown("start_url").alias("url")),
         F.struct(F.lit("exit").alias("kind"), url_or_unknown("end_url").alias("url")))))
-    counts = ends.groupBy("version", "kind", "url").agg(F.count(F.lit(1)).alias("_n"))
+    return _leaders(ends.groupBy("version", "kind", "url").agg(F.count(F.lit(1)).alias("_n")))
+
+
+def _leaders(counts: DataFrame) -> DataFrame:
+    """The pages with the greatest ``_n`` of each kind and version, side by side."""
     pick = F.struct((-F.col("_n")).alias("neg"), F.col("url").alias("url"))
     best = counts.groupBy("version").agg(
         F.min(F.when(F.col("kind") == "entry", pick)).alias("_in"),
@@ -209,11 +227,13 @@ def entry_exit_leaders(visits: DataFrame) -> DataFrame:
 
 
 def site_metrics(visits: DataFrame, hits: DataFrame, with_goals: bool = False,
-                 top_k: int = 3, url_counts: DataFrame | None = None) -> DataFrame:
+                 top_k: int = 3, url_counts: DataFrame | None = None,
+                 counted_visits: DataFrame | None = None) -> DataFrame:
     """The wide site metrics row of each version present in the visits.
 
     With ``url_counts``, the stored result of ``hits_and_views_per_url``, only
-    the distinct users are still counted from the hits themselves.
+    the distinct users are still counted from the hits themselves; with
+    ``counted_visits``, that of ``visit_counts``, the visits are not read again.
 
     Visit totals (and goal totals) come from one aggregation over measures
     parsed once per visit, entry and exit leaders from another; hit totals,
@@ -223,7 +243,13 @@ def site_metrics(visits: DataFrame, hits: DataFrame, with_goals: bool = False,
     divisor is 0.
     """
     aggs = visit_measure_aggs() + (goal_total_aggs() if with_goals else [])
-    base = finish_visit_measures(visit_measures(visits, ["version"]).groupBy("version").agg(*aggs))
+    if counted_visits is None:
+        base = visit_measures(visits, ["version"]).groupBy("version").agg(*aggs)
+        leaders = entry_exit_leaders(visits)
+    else:
+        base = counted_visits.where("kind = 'all'").drop("kind", "url")
+        leaders = _leaders(counted_visits.select("version", "kind", url_or_unknown("url").alias("url"), F.col("total_visits").alias("_n")))
+    base = finish_visit_measures(base)
     if with_goals:
         base = finish_goal_totals(base)
     if url_counts is None:
@@ -232,7 +258,7 @@ def site_metrics(visits: DataFrame, hits: DataFrame, with_goals: bool = False,
         of_pages = [url_counts.groupBy("version").agg(F.sum("page_hits").alias("total_hits")),
                     _views_of(most_viewed(url_counts, top_k))]
     parts = [base.select("*", F.lit(True).alias("_has_visits")), *of_pages,
-             unique_users(hits), entry_exit_leaders(visits)]
+             unique_users(hits), leaders]
     wide = combine_by_key(parts, "version").where(F.col("_has_visits"))
     th = F.coalesce(F.col("total_hits"), F.lit(0)).cast("long")
     uu = F.coalesce(F.col("unique_users"), F.lit(0)).cast("long")

@@ -6,8 +6,8 @@ Run from the command line::
         --baseline v1 --candidate v2 --pattern '^https?://(www[.])?shop[.]example' \\
         --threshold 20 --top-n 200
 
-Writes under OUT: ``url_counts`` (hits and page views of every URL, from which
-the other tables follow), ``full_metrics`` (with goal totals), ``advanced_metrics``,
+Writes under OUT: ``url_counts`` (hits and page views of every URL) and
+``visit_counts`` (visits per version, entry and exit page), from which the other tables follow, ``full_metrics`` (with goal totals), ``advanced_metrics``,
 ``url_metrics`` and ``goal_stats`` (partitioned by version),
 ``goal_stats_common_<baseline>_<candidate>``, ``metrics_report`` and
 ``goals_report`` (JSON documents) and ``site_comparison`` (the graded rows).
@@ -42,12 +42,13 @@ def run_site_comparison(spark: SparkSession, data_dir: str, out_dir: str,
     units = read_table(spark, data_dir, "metric_units")
 
     url_counts = write_and_read(spark, site.hits_and_views_per_url(hits), join_path(out_dir, "url_counts"))
-    wide = write_and_read(spark, site.site_metrics(visits, hits, with_goals=True,
-                                                   top_k=s.top_pages_count_k, url_counts=url_counts),
+    visit_counts = write_and_read(spark, site.visit_counts(visits), join_path(out_dir, "visit_counts"))
+    wide = write_and_read(spark, site.site_metrics(visits, hits, with_goals=True, top_k=s.top_pages_count_k,
+                                                   url_counts=url_counts, counted_visits=visit_counts),
                           join_path(out_dir, "full_metrics"))
     write_and_read(spark, site.key_metrics(wide, s.base, s.cand),
                    join_path(out_dir, "advanced_metrics"))
-    write_and_read(spark, urls.top_urls(urls.url_metrics_all(visits, url_counts, s.site_pattern, counted=True), s.top_n),
+    write_and_read(spark, urls.top_urls(urls.url_metrics_all(visit_counts, url_counts, s.site_pattern, counted=True), s.top_n),
                    join_path(out_dir, "url_metrics"), partition_by=["version"])
     stats = write_and_read(spark, goals.goal_stats(visits), join_path(out_dir, "goal_stats"),
                            partition_by=["version"])
