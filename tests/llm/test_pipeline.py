@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 import corpus_pipeline
 
 
@@ -25,3 +27,19 @@ def test_leaks_without_an_id_are_dropped(spark, tmp_path):
 
 def test_pipeline_takes_odd_documents(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_columns_of_any_name_and_short_items_do_no_harm(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    words = [f"w{i}" for i in range(500)]  # made-up prose
+    names = ["_verdict", "_plan", "_counts", "_row", "_place", "_spans", "row", "key", "spans", "rates", "mix_epoch", "component_id"]
+    docs = spark.createDataFrame(
+        [(i, " ".join(rng.choice(words, 80)) + " yes the end", "ab"[i % 2], f"u{i}", *["kept"] * len(names)) for i in range(40)],
+        "doc_id long, text string, source string, `meta.url` string, " + ", ".join(f"`{n}` string" for n in names))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "yes"), (2, " the ")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    assert mixed.columns == [c for c in docs.columns if c != "mix_epoch"] + ["mix_epoch", "mix_position"]
+    rows = mixed.collect()
+    assert len({r["doc_id"] for r in rows}) == 40
+    assert all(r["meta.url"] == f"u{r['doc_id']}" and r["_plan"] == r["_place"] == r["row"] == r["_verdict"] == "kept" for r in rows)
