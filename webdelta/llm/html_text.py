@@ -32,7 +32,7 @@ WINDOW_LINES = 3
 SURGE_CHARS = 80
 
 # Elements whose content is never shown as text.
-HIDDEN = "script|style|noscript|template|title|svg|iframe|object|select|textarea|math|canvas|audio|video"
+HIDDEN = "script|style|noscript|template|title|svg|iframe|object|select|textarea|canvas|audio|video"
 # Elements that begin a new line of text.
 BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset "
@@ -41,7 +41,9 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset(("article", "main"))
 BOILERPLATE = frozenset("nav aside footer form menu dialog button".split())
-# Whole names in class, id or role attributes that mark page furniture.
+# Elements that hold other blocks; a single paragraph, heading or quotation is text, whatever its name.
+NAMED = frozenset("div section ul ol dl table header details figure center span".split())
+# Whole names in class, id or role attributes of such elements that mark page furniture.
 FURNITURE = re.compile(
     r"(?<!\S)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|nav|navbar|navigation|menu|"
     r"breadcrumbs?|footer|header|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
@@ -55,7 +57,8 @@ FURNITURE = re.compile(
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<hidden>{HIDDEN})\b[^>]*(?:(?<=/)>|>.*?(?:</(?P=hidden)\s*>|\Z)|\Z)"
+    r"|<svg\b[^>]*/>"  # of the hidden elements, only drawings can close themselves
+    rf"|<(?P<hidden>{HIDDEN})\b[^>]*(?:>.*?(?:</(?P=hidden)\s*>|\Z)|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^<>\"']|\"[^\"<>]*\"|'[^'<>]*'|[\"'])*+)(?:>|\Z|(?=<))"
     r"|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -75,7 +78,7 @@ class _Element:
 
 def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
     furniture = tag in BOILERPLATE or (tag == "header" and not parent.article)
-    if not furniture and attributes and tag not in CONTAINERS and tag not in ("html", "body"):
+    if not furniture and attributes and tag in NAMED:
         furniture = any(FURNITURE.search(a or b or c) for a, b, c in ATTRIBUTE.findall(attributes))
     element = _Element(tag, parent, furniture)
     if tag == "h1" and element.article and not element.article.titled:

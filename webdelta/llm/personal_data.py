@@ -52,8 +52,9 @@ SECRET_FORMS = (r"^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|AKIA[0-9A-Z]{16}|gh
                 r"|sk[-_][A-Za-z0-9_-]{20,}|xox[abp]-[A-Za-z0-9-]{10,}|eyJ[A-Za-z0-9_.-]{10,})$")
 HARMLESS_FORMS = r"^(?:[A-Za-z]+[-_/]?[0-9]{1,4}|[0-9]{1,4}[-_/]?[A-Za-z]+|[A-Za-z]+(?:[-_/][A-Za-z0-9]{1,8})+)$"
 LABELERS = ("form", "name", "context")
-FEATURES = ("length", "digits", "hexadecimal", "mixed_case", "parts", "quoted")
+FEATURES = ("length", "digits", "hexadecimal", "mixed_case", "parts", "quoted", "named", "assigned")
 CONTEXT_CHARS = 40
+BLOCK_MATCHES = 256
 
 
 def _found(text: Column, pattern: str) -> Column:
@@ -71,7 +72,18 @@ def _found(text: Column, pattern: str) -> Column:
                         F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(pairs, empty, place, lambda done: done["spans"])
+    def join(done: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["value"].alias("value"), s["before"].alias("before")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["spans"], moved).alias("spans"))
+
+    def placed(own: Column) -> Column:
+        # Each step copies the spans found so far, so they are first placed within short blocks of matches.
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(own) / BLOCK_MATCHES).cast("int")),
+                             lambda i: F.aggregate(F.slice(own, i * BLOCK_MATCHES + 1, BLOCK_MATCHES), empty, place))
+        return F.aggregate(blocks, empty, join, lambda done: done["spans"])
+
+    return F.get(F.transform(F.array(pairs), placed), F.lit(0))  # as the variable of a lambda, pairs are found once
 
 
 def _digits(value: Column) -> Column:
@@ -125,6 +137,7 @@ def _features(value: Column, before: Column) -> dict[str, Column]:
         "mixed_case": (value.rlike("[a-z]") & value.rlike("[A-Z]")).cast("int"),
         "parts": F.least(F.size(F.split(value, "[-_/]")), F.lit(4)),
         "quoted": before.rlike("[\"']$").cast("int"),
+        "named": _votes(value, before)["name"], "assigned": _votes(value, before)["context"],
     }
 
 
