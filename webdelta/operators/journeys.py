@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from webdelta.functions.change import ratio
 from webdelta.functions.parsing import parse_id_list, url_or_unknown
 from webdelta.operators.visits import latest_state
+from webdelta.session import scratch_path
+from webdelta.sources.sinks import write_and_read
 
 HIT_KEY = ["version", "watch_id"]
 
@@ -55,24 +57,36 @@ def goal_funnel_steps(visits: DataFrame) -> DataFrame:
         ratio(F.col("converting_visits"), F.col("goal_visits"), 100.0).alias("share"))
 
 
-def page_transitions(visits: DataFrame, hits: DataFrame) -> DataFrame:
-    """How often visitors went from one page to the next, per version.
+def pages_in_order(visits: DataFrame, hits: DataFrame, *columns: Column) -> DataFrame:
+    """The pages of each visit: version, visit_id, place, url and ``columns`` of the visit.
 
     The latest state of each visit counts.  Listed hits that were not exported
     are passed over, so their neighbours become adjacent.
     """
-    latest = latest_state(visits.select("version", "visit_id", "watch_ids", "loaded_at"),
-                          ["version", "visit_id"], "loaded_at")
-    steps = latest.select("version", "visit_id", F.posexplode(parse_id_list("watch_ids")).alias("place", "watch_id"))
-    urls = hits.select(*HIT_KEY, url_or_unknown("url").alias("from_url")).distinct()
+    latest = latest_state(visits.select("version", "visit_id", "watch_ids", "loaded_at", *columns),
+                          ["version", "visit_id"], "loaded_at").drop("loaded_at")
+    steps = latest.select("*", F.posexplode(parse_id_list("watch_ids")).alias("place", "watch_id")).drop("watch_ids")
+    urls = hits.select(*HIT_KEY, url_or_unknown("url").alias("url")).distinct()
+    return steps.join(urls, HIT_KEY)
+
+
+def page_transitions(visits: DataFrame, hits: DataFrame) -> DataFrame:
+    """How often visitors went from one page to the next, per version.
+
+    The counts are written before each page's total is joined to them, so
+    that a page with very many targets needs no task of its own.
+    """
     in_visit = Window.partitionBy("version", "visit_id").orderBy("place")
-    moves = (steps.join(urls, HIT_KEY).withColumn("to_url", F.lead("from_url").over(in_visit))
-             .where("to_url is not null"))
+    moves = (pages_in_order(visits, hits).withColumnRenamed("url", "from_url")
+             .withColumn("to_url", F.lead("from_url").over(in_visit)).where("to_url is not null"))
     counts = (moves.groupBy("version", "visit_id", "from_url", "to_url").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("version", "from_url", "to_url")
               .agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("visits")))
-    leaving = Window.partitionBy("version", "from_url")
-    return counts.select("*", ratio(F.col("transitions"), F.sum("transitions").over(leaving), 100.0).alias("share"))
+    spark = visits.sparkSession
+    counts = write_and_read(spark, counts, scratch_path(spark, "page-transitions"))
+    leaving = counts.groupBy("version", "from_url").agg(F.sum("transitions").alias("leaving"))
+    return counts.join(leaving, ["version", "from_url"]).select(
+        *counts.columns, ratio(F.col("transitions"), F.col("leaving"), 100.0).alias("share"))
 
 
 def recover_missing_visits(visits: DataFrame, hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -80,15 +94,26 @@ def recover_missing_visits(visits: DataFrame, hits: DataFrame, gap_minutes: int
 
     A client's hit more than ``gap_minutes`` after the one before starts a new
     visit.  Hits without client or time cannot be placed and are left out.
+    Hits are put in order within each client's days, and only one row per day
+    is compared across days, so a crawler's hits spread over many tasks.
     """
     orphans = (hits.where("client_id is not null and hit_ts is not null")
-               .select(*HIT_KEY, "client_id", "hit_ts", "url").distinct()
+               .select(*HIT_KEY, "client_id", "hit_ts", "url", F.to_date("hit_ts").alias("_day")).distinct()
                .join(_listed_hits(visits), HIT_KEY, "left_anti"))
-    in_order = Window.partitionBy("version", "client_id").orderBy("hit_ts", "watch_id")
-    late = F.lag("hit_ts").over(in_order) + F.expr(f"interval {gap_minutes} minutes") < F.col("hit_ts")
-    numbered = (orphans.withColumn("_starts", F.coalesce(late.cast("int"), F.lit(0)))
-                .withColumn("_visit", F.sum("_starts").over(in_order)))
-    rebuilt = (numbered.groupBy("version", "client_id", "_visit")
+    client = ["version", "client_id"]
+    in_day = Window.partitionBy(*client, "_day").orderBy("hit_ts", "watch_id")
+    over_days = Window.partitionBy(*client).orderBy("_day")
+
+    def starts_visit(previous: Column, current: str) -> Column:
+        return F.coalesce((previous + F.expr(f"interval {gap_minutes} minutes") < F.col(current)).cast("int"), F.lit(0))
+
+    numbered = (orphans.withColumn("_starts", starts_visit(F.lag("hit_ts").over(in_day), "hit_ts"))
+                .withColumn("_visit", F.sum("_starts").over(in_day)))
+    days = (numbered.groupBy(*client, "_day")
+            .agg(F.min("hit_ts").alias("_first"), F.max("hit_ts").alias("_last"), F.sum("_starts").alias("_within"))
+            .withColumn("_starts", starts_visit(F.lag("_last").over(over_days), "_first"))
+            .select(*client, "_day", (F.sum(F.col("_starts") + F.col("_within")).over(over_days) - F.col("_within")).alias("_before")))
+    rebuilt = (numbered.join(days, [*client, "_day"]).groupBy(*client, (F.col("_before") + F.col("_visit")).alias("_visit"))
                .agg(F.array_sort(F.collect_list(F.struct("hit_ts", "watch_id", "url"))).alias("hits")))
     first, last, n = F.get("hits", F.lit(0)), F.element_at("hits", -1), F.size("hits")
     return rebuilt.select(

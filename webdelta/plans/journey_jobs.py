@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webdelta.operators import journeys
+from webdelta.operators import journeys, paths
 from webdelta.sources.tables import read_table
 
 
@@ -31,3 +31,8 @@ def recover_missing_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_return_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users of each first-visit day come back, by days since."""
     return journeys.user_return_cohorts(read_table(spark, data_dir, "visit_log"))
+
+
+def page_goal_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a visit on each page still ends in a goal, to find pages where a version loses visitors."""
+    return paths.page_goal_probability(read_table(spark, data_dir, "visit_log"), read_table(spark, data_dir, "hit_log"))
