@@ -120,6 +120,14 @@ def _shard_masks(parts: int, radius: int) -> list[int]:
     return [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in chosen]
 
 
+def parts_for(fingerprints: int, radius: int, shard_size: int) -> int:
+    """The fewest parts with which that many fingerprints fill their shards to ``shard_size`` at most, on average."""
+    parts = radius + 1
+    while fingerprints >> (BITS // parts * (parts - radius)) > shard_size:
+        parts += 1
+    return parts
+
+
 def _sharded(nodes: DataFrame, radius: int, parts: int, shard_size: int) -> DataFrame:
     """Copy each fingerprint to its shards; large shards are dealt into pairs of chunks."""
     masks = F.array(*[F.lit(mask).cast("long") for mask in _shard_masks(parts, radius)])
@@ -135,13 +143,16 @@ def _sharded(nodes: DataFrame, radius: int, parts: int, shard_size: int) -> Data
         (F.col("own") > F.col("other")).alias("probe"), "value", "node")
 
 
-def linked_nodes(nodes: DataFrame, radius: int = 3, parts: int = 4, shard_size: int = 4096) -> DataFrame:
+def linked_nodes(nodes: DataFrame, radius: int = 3, parts: int | None = None, shard_size: int = 4096) -> DataFrame:
     """Links (a, b) that connect all nodes whose fingerprints are within ``radius`` bits.
 
     ``nodes`` has one row (node, value) per distinct fingerprint.  Within a
     shard, links that join nothing new are left out, so a dense group yields
-    fewer links than it has members.
+    fewer links than it has members.  ``parts`` follows from the number of
+    fingerprints unless it is given.
     """
+    if parts is None:
+        parts = parts_for(nodes.count(), radius, shard_size)
     keys = ["choice", "prefix", "low", "high"]
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -166,12 +177,12 @@ def linked_nodes(nodes: DataFrame, radius: int = 3, parts: int = 4, shard_size:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3,
-                          parts: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                          parts: int | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, fingerprint (bigint) and component_id.
 
     ``component_id`` is the smallest id reachable over links, the document's
-    own included.  ``parts`` may be raised for very large tables: more parts
-    mean more copies of each fingerprint, but far smaller shards.
+    own included.  More ``parts`` mean more copies of each fingerprint, but far
+    smaller shards; by default their number grows with the table.
     """
     prints = written(docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                                  fingerprint_of(F.col(text), shingle_words).alias("value")), "fingerprints")

@@ -26,6 +26,7 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 import uuid
 import zlib
 from bisect import bisect_left, bisect_right
@@ -117,6 +118,11 @@ def _with_revisits(pages: DataFrame) -> DataFrame:
     return pages.join(revisits, ["page_id", "digest"], "left")
 
 
+def archive_uri(folder: str) -> str:
+    """The folder as pyarrow names it: Hadoop's ``s3a`` and ``s3n`` are its ``s3``."""
+    return re.sub("^s3[an]://", "s3://", folder)
+
+
 def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages`` (page_id, url, html) into archives below ``folder``; returns the table of captures.
 
@@ -125,7 +131,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = fs.FileSystem.from_uri(archive_uri(folder))
         system.create_dir(root, recursive=True)
         out = name = None
         try:
@@ -214,7 +220,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     Captures are put in file order, so neighbouring ranges are read together.
     """
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = fs.FileSystem.from_uri(archive_uri(folder))
         source = name = None
         for frame in frames:
             rows = []
