@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from webdelta.operators.journeys import pages_in_order
 from webdelta.operators.paths import page_goal_probability
 from webdelta.plans.journey_jobs import page_goal_probability_job
 from webdelta.sources.schemas import HIT_LOG, VISIT_LOG
@@ -65,6 +66,16 @@ def test_rare_goals_loops_and_dead_ends(spark):
     check(rows, want)
 
 
+def test_pages_are_spread_over_all_partitions_and_copies_count_once(spark):
+    visits, hits = frames(spark, {"v1": [(["a", "b"], False)] * 200})
+    pages = pages_in_order(visits, hits.hint("merge"))  # joined like an export too large to broadcast
+    rows = pages.groupBy(F.spark_partition_id()).count().collect()
+    assert len(rows) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(r["count"] for r in rows) == 400
+    # Only the visits are aggregated: the hits of a large export would not fit in a task's table.
+    assert pages._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
 def test_job_on_exports(spark, odd, sf001):
     for folder in (odd, sf001):
         con, paths = duck(folder), defaultdict(list)

@@ -62,12 +62,21 @@ def pages_in_order(visits: DataFrame, hits: DataFrame, *columns: Column) -> Data
 
     The latest state of each visit counts.  Listed hits that were not exported
     are passed over, so their neighbours become adjacent.
+
+    Copies of a hit are dropped once the pages of a visit are in order, where a
+    copy follows its like, so no task keeps a table of all the hits it reads.
+    The visits are dealt over all of the session's shuffle partitions: URLs
+    compress so well that partitions merged by their size on disk would need
+    over ten times that size in memory.
     """
     latest = latest_state(visits.select("version", "visit_id", "watch_ids", "loaded_at", *columns),
                           ["version", "visit_id"], "loaded_at").drop("loaded_at")
     steps = latest.select("*", F.posexplode(parse_id_list("watch_ids")).alias("place", "watch_id")).drop("watch_ids")
-    urls = hits.select(*HIT_KEY, url_or_unknown("url").alias("url")).distinct()
-    return steps.join(urls, HIT_KEY)
+    parts = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pages = (steps.join(hits.select(*HIT_KEY, url_or_unknown("url").alias("url")), HIT_KEY)
+             .repartition(parts, "version", "visit_id"))
+    before = F.lag("place").over(Window.partitionBy("version", "visit_id").orderBy("place"))
+    return pages.withColumn("_copy", F.equal_null(before, F.col("place"))).where("not _copy").drop("_copy")
 
 
 def page_transitions(visits: DataFrame, hits: DataFrame) -> DataFrame:
