@@ -385,3 +385,12 @@ def test_toxicity_learns_from_long_texts(spark):
     docs = spark.createDataFrame([(1, "word " * 60_000), (2, None), (None, "a"), (3, "b")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (2, 0), (None, 1), (3, None)], "doc_id long, toxic int")
     assert {(r["doc_id"], len(r["ids"])) for r in toxicity.training_sample(docs, labels).collect()} == {(1, 60_000), (2, 0)}
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    n = 5000
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.concat(F.lit("word w"), F.translate(
+        F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"))
+    labels = docs.select("doc_id", F.lit(0).alias("toxic"))
+    assert toxicity.training_sample(docs, labels).count() == n
+    assert docs.select(toxicity.toxicity_scorer(docs, labels)(F.col("text")).alias("s")).first()["s"] == 0.5 / (n + 1)

@@ -3,10 +3,10 @@
 Words are hashed into a fixed table of embeddings.  Filters one, two and
 three words wide slide over the whole text, each keeps its greatest value,
 and a logistic layer turns those into a probability.  The network is trained
-in numpy on a bounded sample of labelled texts.  Embeddings start from how
-much more often a word occurs in toxic texts, so a few dozen labels suffice,
-and words that are rare in the sample share one embedding, so they cannot be
-learnt by heart.
+on all labelled texts: Spark adds up over them how each parameter should move.
+Embeddings start from how much more often a word occurs in toxic texts, so a
+few dozen labels suffice, and words that few labelled texts have share one
+embedding, so they cannot be learnt by heart.
 
 Scores are calibrated by language, which is told from the text's own function
 words: texts at the language's best threshold score exactly ``THRESHOLD``.
@@ -18,7 +18,7 @@ label's smoothed share as its score.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,11 +32,13 @@ BUCKETS = 1 << 18
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 6
-MAX_ROWS_PER_LABEL = 2000
-SAMPLE_FILES = 8
 LEAST_TEXTS = 3
-STEPS = 12_000
+STEPS = 12
+RATE = 0.1
+GRAIN = 2.0**-24
 WORDS_AT_ONCE = 1 << 16
+OTHER_SIZES = [*(width * DIMENSIONS * FILTERS for width in WIDTHS), *2 * [len(WIDTHS) * FILTERS], 1]
+OTHER_ROWS = -(-sum(OTHER_SIZES) // DIMENSIONS)
 
 # Frequent function words that tell the language of a text.
 FUNCTION_WORDS = {
@@ -54,18 +56,20 @@ def word_ids(text: Column) -> Column:
     return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
 
 
-@dataclass
+def _views(parameters: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Embeddings, filters by width, their offsets, their weights and the bias, all kept in one table of numbers."""
+    embeddings, rest = parameters[:-OTHER_ROWS], parameters[-OTHER_ROWS:].reshape(-1)
+    *filters, offsets, weights, bias, _ = np.split(rest, np.cumsum(OTHER_SIZES))
+    return embeddings, [f.reshape(w, DIMENSIONS, FILTERS) for w, f in zip(WIDTHS, filters)], offsets, weights, bias
+
+
 class ConvolutionalModel:
-    """``slots`` maps buckets to embeddings; slot 0 is shared by all words rare in the sample."""
+    """``slots`` maps buckets to embeddings; slot 0 is shared by all words rare in the labelled texts."""
 
-    slots: np.ndarray
-    embeddings: np.ndarray
-    filters: list[np.ndarray]
-    offsets: np.ndarray
-    weights: np.ndarray
-    bias: float
-    language_of: np.ndarray
-    shifts: np.ndarray
+    def __init__(self, slots: np.ndarray, parameters: np.ndarray, language_of: np.ndarray, importance: np.ndarray):
+        self.slots, self.parameters, self.language_of, self.importance = slots, parameters, language_of, importance
+        self.embeddings, self.filters, self.offsets, self.weights, self.bias = _views(parameters.astype(np.float32))
+        self.shifts = np.zeros(len(LANGUAGES) + 1)
 
     def pooled(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Greatest value of every filter over the text, and where it was reached."""
@@ -92,11 +96,32 @@ class ConvolutionalModel:
         return int(counts.argmax()) + 1 if counts.any() else 0
 
     def logit(self, ids: np.ndarray) -> float:
-        return float(self.pooled(ids)[0] @ self.weights + self.bias)
+        return float(self.pooled(ids)[0] @ self.weights + self.bias[0])
 
     def score(self, ids: np.ndarray) -> float:
         return float(_sigmoid(self.logit(ids) + self.shifts[self.language(ids)]))
 
+    def add_slopes(self, sums: np.ndarray, ids: np.ndarray, toxic: int) -> None:
+        """Add to ``sums`` how the loss of one text changes with each parameter.
+
+        What is added is rounded to multiples of ``GRAIN``, which makes sums
+        exact: they are the same in whatever order texts are read.
+        """
+        embeddings, filters, offsets, weights, bias = _views(sums)
+        exact = lambda slope: np.round(slope / GRAIN) * GRAIN
+        value, where = self.pooled(ids)
+        error = float((_sigmoid(value @ self.weights + self.bias[0]) - toxic) * self.importance[toxic])
+        back = error * self.weights * (value > 0)
+        weights += exact(error * value)
+        offsets += exact(back)
+        bias += exact(error)
+        for k, width in enumerate(WIDTHS):
+            used = np.flatnonzero(back[k * FILTERS:(k + 1) * FILTERS])
+            own = used + k * FILTERS
+            slots = self.slots[ids[where[own][:, None] + np.arange(width)]]
+            filters[k][:, :, used] += exact(self.embeddings[slots].transpose(1, 2, 0) * back[own])
+            np.add.at(embeddings, slots, exact(self.filters[k][:, :, used].transpose(2, 0, 1) * back[own][:, None, None]))
+
 
 def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
@@ -113,128 +138,135 @@ def _language_table() -> np.ndarray:
     return table
 
 
-def _start(texts: list[np.ndarray], labels: np.ndarray, rng: np.random.Generator) -> ConvolutionalModel:
-    """A network whose embeddings begin with each word's smoothed log-odds of being in a toxic text."""
-    known = [np.unique(ids) for ids in texts]
-    in_toxic = np.bincount(np.concatenate([k for k, y in zip(known, labels) if y]), minlength=BUCKETS)
-    in_clean = np.bincount(np.concatenate([k for k, y in zip(known, labels) if not y]), minlength=BUCKETS)
-    frequent = np.flatnonzero(in_toxic + in_clean >= LEAST_TEXTS)
+def _start(words: pd.DataFrame, texts: np.ndarray, seed: int = 7) -> ConvolutionalModel:
+    """A network whose embeddings begin with each word's smoothed log-odds of being in a toxic text.
+
+    ``words`` has, for each frequent word, its bucket and the number of clean
+    and of toxic texts with it; ``texts`` holds the numbers of clean and toxic texts.
+    """
+    rng = np.random.default_rng(seed)
     slots = np.zeros(BUCKETS, dtype=np.int32)
-    slots[frequent] = np.arange(1, len(frequent) + 1)
-    odds = (np.log((in_toxic[frequent] + 0.5) / (labels.sum() + 1))
-            - np.log((in_clean[frequent] + 0.5) / ((1 - labels).sum() + 1)))
-    embeddings = rng.normal(0, 0.05, (len(frequent) + 1, DIMENSIONS)).astype(np.float32)
-    embeddings[1:, 0] += odds
-    filters = [rng.normal(0, 0.05, (width, DIMENSIONS, FILTERS)).astype(np.float32) for width in WIDTHS]
+    slots[words["id"]] = np.arange(1, len(words) + 1)
+    parameters = np.zeros((len(words) + 1 + OTHER_ROWS, DIMENSIONS))
+    embeddings, filters, _, weights, bias = _views(parameters)
+    embeddings[:] = rng.normal(0, 0.05, embeddings.shape)
+    embeddings[1:, 0] += (np.log((words["toxic"] + 0.5) / (texts[1] + 1)) - np.log((words["clean"] + 0.5) / (texts[0] + 1)))
     for own in filters:
+        own[:] = rng.normal(0, 0.05, own.shape)
         own[:, 0, :] += 1 / len(own)
-    n = len(WIDTHS) * FILTERS
-    return ConvolutionalModel(slots, embeddings, filters, np.zeros(n, np.float32), np.full(n, 1 / n, np.float32),
-                              -2.0, _language_table(), np.zeros(len(LANGUAGES) + 1))
+    weights[:] = 1 / len(weights)
+    bias[:] = -2.0
+    return ConvolutionalModel(slots, parameters, _language_table(), texts.sum() / (2 * texts))
+
+
+def _summed_slopes(texts: DataFrame, model: ConvolutionalModel) -> np.ndarray:
+    """How the loss of all texts changes with each parameter; tasks add up their own texts first."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    names = [f"slope_{i}" for i in range(DIMENSIONS)]
 
+    def slopes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(shared.value.parameters.shape)
+        for batch in batches:
+            for ids, toxic in zip(batch["ids"], batch["toxic"]):
+                shared.value.add_slopes(sums, ids, toxic)
+        rows = np.flatnonzero(sums.any(axis=1))
+        yield pd.DataFrame(sums[rows], columns=names).assign(row=rows)
 
-def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> ConvolutionalModel:
-    """Fit the network by stochastic gradient descent with adaptive steps, then calibrate it.
+    parts = texts.mapInPandas(slopes, ", ".join(f"{name} double" for name in names) + ", row long")
+    found = parts.groupBy("row").agg(*[F.sum(name).alias(name) for name in names]).toPandas()
+    shared.unpersist()
+    total = np.zeros(model.parameters.shape)
+    total[found["row"]] = found[names]
+    return total
 
-    Three quarters of the texts are for fitting; the thresholds by language are
-    set on the last quarter, which the fit never saw.
+
+def train(texts: DataFrame, n_texts: np.ndarray) -> ConvolutionalModel:
+    """Fit the network to all ``texts`` (ids, toxic), of which ``n_texts`` are clean and toxic, then calibrate it.
+
+    Each of the ``STEPS`` descents follows the slope over all texts.  The driver
+    gets sums by word and by parameter only, however many texts there are.
     """
-    rng = np.random.default_rng(seed)
-    order = rng.permutation(len(texts))
-    fit, rest = order[len(order) // 4:], order[:len(order) // 4]
-    if len(set(labels[fit])) < 2:
-        fit = rest = order
-    model = _start([texts[i] for i in fit], labels[fit], rng)
-    weight_of = np.where(labels == 1, 0.5 / max(labels[fit].mean(), 1e-9), 0.5 / max(1 - labels[fit].mean(), 1e-9))
-    sums = {name: np.full_like(value, 1e-3) for name, value in
-            (("e", model.embeddings), ("w", model.weights), ("o", model.offsets))}
-    filter_sums = [np.full_like(f, 1e-3) for f in model.filters]
-    bias_sum, rate, decay = 1e-3, 0.03, 1e-3
-    for _ in range(max(3, min(12, STEPS // len(fit)))):
-        for i in rng.permutation(fit):
-            ids = texts[i]
-            value, where = model.pooled(ids)
-            error = float((_sigmoid(value @ model.weights + model.bias) - labels[i]) * weight_of[i])
-            back = error * model.weights * (value > 0)
-            for name, target, step in (("w", model.weights, error * value + decay * model.weights),
-                                       ("o", model.offsets, back)):
-                sums[name] += step * step
-                target -= rate * step / np.sqrt(sums[name])
-            bias_sum += error * error
-            model.bias -= rate * error / np.sqrt(bias_sum)
-            for k, width in enumerate(WIDTHS):
-                for f in range(FILTERS):
-                    unit = k * FILTERS + f
-                    if not back[unit]:
-                        continue
-                    slots = model.slots[ids[where[unit]:where[unit] + width]]
-                    step_e, step_f = back[unit] * model.filters[k][:, :, f], back[unit] * model.embeddings[slots]
-                    sums["e"][slots] += step_e * step_e
-                    filter_sums[k][:, :, f] += step_f * step_f
-                    model.embeddings[slots] -= rate * step_e / np.sqrt(sums["e"][slots])
-                    model.filters[k][:, :, f] -= rate * step_f / np.sqrt(filter_sums[k][:, :, f])
-    model.shifts[:] = _calibrated(model, [texts[i] for i in rest], labels[rest])
+    label = F.col("toxic")
+    words = (texts.select("toxic", F.explode(F.array_distinct("ids")).alias("id")).groupBy("id")
+             .agg(F.count_if(label == 0).alias("clean"), F.count_if(label == 1).alias("toxic"))
+             .where(F.col("clean") + F.col("toxic") >= LEAST_TEXTS).toPandas().sort_values("id", ignore_index=True))
+    model = _start(words, n_texts)
+    squares = np.full(model.parameters.shape, 1e-6)
+    for _ in range(STEPS):
+        slope = _summed_slopes(texts, model) / n_texts.sum()
+        squares += slope * slope
+        model = ConvolutionalModel(model.slots, model.parameters - RATE * slope / np.sqrt(squares),
+                                   model.language_of, model.importance)
+    model.shifts = _calibrated(texts, model)
     return model
 
 
-def _best_threshold(logits: np.ndarray, labels: np.ndarray) -> float | None:
-    """The middle of the gap in the logits at which accuracy over both labels is greatest."""
-    if len(set(labels)) < 2:
+def _best_threshold(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float | None:
+    """The middle of the gap in the ascending logits at which accuracy over both labels is greatest."""
+    if not clean.sum() or not toxic.sum():
         return None
-    order = np.argsort(logits, kind="stable")
-    ordered, y = logits[order], labels[order]
-    caught = 1 - np.concatenate([[0], np.cumsum(y)]) / y.sum()
-    spared = np.concatenate([[0], np.cumsum(1 - y)]) / (1 - y).sum()
-    cut = int((caught + spared)[1:-1].argmax()) + 1
-    return float(ordered[cut - 1] + ordered[cut]) / 2
+    if len(logits) == 1:
+        return float(logits[0])
+    right = np.cumsum(clean) / clean.sum() - np.cumsum(toxic) / toxic.sum()
+    cut = int(right[:-1].argmax())
+    return float(logits[cut] + logits[cut + 1]) / 2
 
 
-def _calibrated(model: ConvolutionalModel, texts: list[np.ndarray], labels: np.ndarray, least: int = 20) -> np.ndarray:
+def _calibrated(texts: DataFrame, model: ConvolutionalModel, least: int = 20) -> np.ndarray:
     """What to add to the logits of each language so that its threshold scores ``THRESHOLD``.
 
-    A language with fewer than ``least`` toxic texts uses the threshold of all texts.
+    All texts count, by their logit to a thousandth.  A language with fewer than
+    ``least`` toxic or clean texts uses the threshold of all texts.
     """
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def logits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"language": [shared.value.language(ids) for ids in batch["ids"]],
+                                "logit": [round(1000 * shared.value.logit(ids)) for ids in batch["ids"]],
+                                "toxic": batch["toxic"]})
+
+    label = F.col("toxic")
+    counts = (texts.mapInPandas(logits, "language int, logit long, toxic int").groupBy("language", "logit")
+              .agg(F.count_if(label == 0).alias("clean"), F.count_if(label == 1).alias("toxic")).toPandas())
+    shared.unpersist()
+
+    def threshold(rows: pd.DataFrame) -> float | None:
+        by_logit = rows.groupby("logit")[["clean", "toxic"]].sum()
+        return _best_threshold(by_logit.index.to_numpy() / 1000, by_logit["clean"].to_numpy(), by_logit["toxic"].to_numpy())
+
     target = np.log(THRESHOLD / (1 - THRESHOLD))
-    logits = np.array([model.logit(ids) for ids in texts])
-    languages = np.array([model.language(ids) for ids in texts])
-    overall = _best_threshold(logits, labels)
-    shifts = np.full(len(LANGUAGES) + 1, target - (0.0 if overall is None else overall))
+    shifts = np.full(len(LANGUAGES) + 1, target - threshold(counts))
     for language in range(1, len(LANGUAGES) + 1):
-        own = languages == language
-        if min(labels[own].sum(), (1 - labels[own]).sum()) >= least:
-            shifts[language] = target - _best_threshold(logits[own], labels[own])
+        own = counts[counts["language"] == language]
+        if min(own["clean"].sum(), own["toxic"].sum()) >= least:
+            shifts[language] = target - threshold(own)
     return shifts
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS_PER_LABEL) -> DataFrame:
-    """At most ``max_rows`` texts of each label, as (ids, toxic), chosen by a hash of their id.
+def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every labelled text, whole, as (doc_id, ids, toxic).
 
     ``labels`` has doc_id and toxic; rows where either is null are left out.
-    Texts of any length are learnt from whole.
+    There may be a label for every text, so labels are never gathered in one place.
     """
-    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
-    order = F.xxhash64("doc_id", F.lit(1))
-    chosen = known.where("toxic = 1").orderBy(order).limit(max_rows).union(
-        known.where("toxic = 0").orderBy(order).limit(max_rows))
-    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    return (docs.select("doc_id", "text").join(known.hint("merge"), "doc_id")
             .select("doc_id", word_ids(F.col("text")).alias("ids"), "toxic"))
 
 
 def toxicity_scorer(docs: DataFrame, labels: DataFrame):
-    """Train on the labelled documents; returns a function from a text column to its score column.
+    """Train on all labelled documents; returns a function from a text column to its score column.
 
-    One parallel job gathers the sample in ``SAMPLE_FILES`` files.  The driver
-    reads them one after another and keeps four bytes per word.
+    The words of the labelled texts are written once, as numbers, and read for each step of the training.
     """
-    sample = written(training_sample(docs, labels).repartition(SAMPLE_FILES), "toxicity-sample")
-    rows = sorted(((r["doc_id"], r["toxic"], np.array(r["ids"], dtype=np.int32)) for r in sample.toLocalIterator()),
-                  key=lambda row: (row[0], row[1], row[2].tobytes()))
-    texts = [ids for _, _, ids in rows]
-    toxic = np.array([label for _, label, _ in rows], dtype=np.int64)
-    if len(set(toxic)) < 2:
-        share = float((toxic.sum() + 0.5) / (len(toxic) + 1)) if len(toxic) else 0.0
+    texts = written(training_sample(docs, labels).select("ids", "toxic"), "toxicity-texts")
+    found = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    n_texts = np.array([found.get(0, 0), found.get(1, 0)])
+    if not n_texts.all():
+        share = float((n_texts[1] + 0.5) / (n_texts.sum() + 1)) if n_texts.any() else 0.0
         return lambda text: F.lit(share)
-    model = docs.sparkSession.sparkContext.broadcast(train(texts, toxic))
+    model = docs.sparkSession.sparkContext.broadcast(train(texts, n_texts))
 
     @F.pandas_udf("double")
     def score(ids: pd.Series) -> pd.Series:
